@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Fall back from whole-stage code generation when a stage's generated
+    # method is too large for the JIT (such as big CASE ensembles).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
