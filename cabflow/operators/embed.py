@@ -1,14 +1,14 @@
 """Text embeddings as batch jobs.
 
-``hashed_embedding`` needs no model: every token of the lower-cased text
-adds +1 or -1 (by a second hash) to one of ``dim`` buckets, and the vector is
-scaled to unit length.  Texts that share tokens (a borough, a zone type)
-land closer together; equal texts give equal vectors on every run.  It is a
-JVM expression, so it runs inside the scan's stage.
-
-``encode_with`` runs a pretrained encoder supplied by the caller: an
-iterator pandas UDF creates the encoder once per task and encodes whole
-Arrow batches of text.
+``encode_with`` runs an encoder over text as a batch job: an iterator pandas
+UDF creates the encoder once per task and encodes whole Arrow batches.  A
+pretrained sentence encoder is supplied by the caller as a factory.
+
+``hashing_encoder`` needs no model: every token of the lower-cased text adds
++1 or -1 (by a bit of its 64-bit hash) to one of ``dim`` buckets, and the
+vector is scaled to unit length.  Texts that share tokens (a borough, a zone
+type) land closer together; equal texts give equal vectors on every run and
+every machine.
 """
 
 from __future__ import annotations
@@ -17,33 +17,34 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import regex
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions import l2_normalize
+TOKEN_PATTERN = regex.compile(r"[\p{L}\p{N}]+")
 
-TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
+def hashing_encoder(dim: int = 64) -> Callable[[list[str]], np.ndarray]:
+    """Token-hash encoder: each lower-cased token adds +1 or -1 to one of ``dim`` buckets.
 
-def tokens(text) -> Column:
-    t = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.lower(t), TOKEN_SPLIT), lambda x: x != F.lit(""))
+    Vectors are divided by (norm + 1e-8); a text without tokens stays zero.
+    """
 
+    def encode(texts: list[str]) -> np.ndarray:
+        out = np.zeros((len(texts), dim), dtype=np.float64)
+        for row, text in enumerate(texts):
+            for tok in TOKEN_PATTERN.findall((text or "").lower()):
+                h = xxhash.xxh64_intdigest(tok.encode("utf-8"))
+                out[row, h % dim] += 1.0 if (h >> 32) & 1 == 0 else -1.0
+        norms = np.sqrt((out * out).sum(axis=1, keepdims=True))
+        return (out / (norms + 1e-8)).astype(np.float32)
 
-def hashed_embedding(text, dim: int = 64) -> Column:
-    """Signed token-hash vector of ``dim`` floats, unit length (NULL text gives NULL)."""
-    toks = tokens(text)
+    return encode
 
-    def bucket_value(i):
-        return F.aggregate(
-            toks, F.lit(0.0),
-            lambda acc, t: acc + F.when(F.pmod(F.xxhash64(t), F.lit(dim)) == i,
-                                        F.when(F.pmod(F.xxhash64(t, F.lit("sign")), F.lit(2)) == 0,
-                                               F.lit(1.0)).otherwise(F.lit(-1.0)))
-                                  .otherwise(F.lit(0.0)))
 
-    raw = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), bucket_value)
-    return l2_normalize(raw)
+def hashing_factory(dim: int = 64):
+    return lambda: hashing_encoder(dim)
 
 
 EncoderFactory = Callable[[], Callable[[list[str]], np.ndarray]]
@@ -65,6 +66,4 @@ def encode_with(df: DataFrame, text_col: str, out_col: str, factory: EncoderFact
 def embed(df: DataFrame, text_col: str, out_col: str, factory: EncoderFactory | None = None,
           dim: int = 64) -> DataFrame:
     """Pretrained encoder when one is supplied, otherwise the token-hash fallback."""
-    if factory is not None:
-        return encode_with(df, text_col, out_col, factory)
-    return df.withColumn(out_col, hashed_embedding(text_col, dim))
+    return encode_with(df, text_col, out_col, factory or hashing_factory(dim))

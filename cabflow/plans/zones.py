@@ -133,9 +133,199 @@ def zone_unit_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_neighbors_all(spark: SparkSession, tables_dir: str, k: int = 5,
                        cells: int = 16) -> DataFrame:
-    """For every zone with a valid embedding, its k nearest other valid zones."""
-    vectors = zone_unit_vectors(spark, tables_dir)
-    index = vs.build_ivf(vectors, cells)
-    found = vs.exact_neighbors(vectors, index, k)
+    """For every zone with a valid embedding, its k nearest other valid zones.
+
+    The zones are indexed first (written to the work folder, which also cuts
+    the lineage of the k-means and assignment jobs); the search then reads
+    only the cells that can hold a neighbour.
+    """
+    index = build_zone_index(spark, tables_dir, new_work_dir(spark, "zone_index"), cells)
+    found = vs.exact_neighbors(index.members, index, k)
     return found.select(F.col("qid").cast("int").alias("zone_id"), F.col("rank").cast("int"),
                         F.col("xid").cast("int").alias("neighbor_id"), "distance")
+
+
+def save_index(index: vs.IvfIndex, path: str) -> None:
+    """Store the index: members partitioned by cell, and the centroids beside them."""
+    spark = index.members.sparkSession
+    members = index.members.select(
+        F.col("id").cast("int").alias("zone_id"), "cell_id",
+        F.col("raw").alias("embedding"),
+        (F.lit(1.0) - F.cos(F.col("angle"))).alias("distance_to_centroid"))
+    members.repartition("cell_id").write.mode("errorifexists").partitionBy("cell_id") \
+        .parquet(f"{path}/members")
+    rows = [(int(i), [float(x) for x in c]) for i, c in enumerate(index.centroids)]
+    spark.createDataFrame(rows, "cell_id int, centroid array<double>") \
+        .write.mode("errorifexists").parquet(f"{path}/centroids")
+
+
+def load_index(spark: SparkSession, path: str) -> vs.IvfIndex:
+    """Read a stored index back; members keep their cell partitioning for pruning."""
+    import numpy as np
+
+    cents = sorted(spark.read.parquet(f"{path}/centroids").collect(), key=lambda r: r[0])
+    centroids = np.array([r["centroid"] for r in cents], dtype=np.float64)
+    stored = spark.read.parquet(f"{path}/members")
+    vectors = vs.unit_vectors(stored, "zone_id", "embedding", None)
+    members = vectors.join(stored.select(F.col("zone_id").alias("id"), "cell_id"), "id") \
+        .withColumn("angle", F.lit(None).cast("double"))
+    stats = stored.groupBy("cell_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.acos(F.lit(1.0) - F.col("distance_to_centroid"))).alias("radius")).toPandas()
+    return vs.IvfIndex(centroids, members, stats)
+
+
+def build_zone_index(spark: SparkSession, tables_dir: str, path: str, cells: int = 16,
+                     centroids=None) -> vs.IvfIndex:
+    index = vs.build_ivf(zone_unit_vectors(spark, tables_dir), cells, centroids=centroids)
+    save_index(index, path)
+    return load_index(spark, path)
+
+
+def ann_index_build(spark: SparkSession, tables_dir: str, cells: int = 16) -> DataFrame:
+    """Inverted-file cosine index over zone embeddings: each zone's cell and centroid."""
+    path = new_work_dir(spark, "zone_index")
+    build_zone_index(spark, tables_dir, path, cells)
+    members = spark.read.parquet(f"{path}/members")
+    cents = spark.read.parquet(f"{path}/centroids")
+    return members.join(F.broadcast(cents), "cell_id").select(
+        "zone_id", "cell_id", F.col("centroid").cast("array<float>").alias("centroid"),
+        "distance_to_centroid")
+
+
+def nearest_cells(centroids, vec, nprobe: int) -> list[int]:
+    """The ``nprobe`` cells whose centroids are nearest to one query, ties by cell id."""
+    import numpy as np
+
+    q = np.asarray(vec, dtype=np.float64)
+    q = q / np.linalg.norm(q)
+    ang = np.arccos(np.clip(centroids @ q, -1.0, 1.0))
+    return [int(i) for i in np.lexsort((np.arange(len(ang)), ang))[:nprobe]]
+
+
+def ann_search(spark: SparkSession, tables_dir: str, radius: float = 0.5, k: int = 5,
+               nprobe: int = 2, cells: int = 16) -> DataFrame:
+    """Approximate top-k within ``radius`` of the airport, scanning ``nprobe`` index cells.
+
+    Only the probed cells' partitions of the stored index are read; the
+    candidates are ranked by their exact distance.
+    """
+    z = zones(spark, tables_dir)
+    _, vec = vs.anchor(z, ANCHOR_NAME_PART)
+    path = new_work_dir(spark, "zone_index")
+    index = build_zone_index(spark, tables_dir, path, cells)
+    if vec is None or len(vec) != ZONE_EMBEDDING_DIM or not any(vec):
+        return z.limit(0).select(*ZONE_COLUMNS, F.lit(None).cast("double").alias("distance"))
+    probes = nearest_cells(index.centroids, vec, nprobe)
+    members = spark.read.parquet(f"{path}/members").where(F.col("cell_id").isin(probes))
+    near = (members.withColumn("distance", vs.anchor_distance("embedding", vec))
+            .where(F.col("distance") < F.lit(radius)))
+    top = vs.top_k(near, "distance", k, "zone_id").select("zone_id", "distance")
+    return (z.select(*ZONE_COLUMNS).join(F.broadcast(top), "zone_id")
+            .orderBy("distance", "zone_id").select(*ZONE_COLUMNS, "distance"))
+
+
+def ann_vs_exact(spark: SparkSession, tables_dir: str, k: int = 5, nprobe: int = 2,
+                 cells: int = 16) -> DataFrame:
+    """Recall at k and share of vectors scanned by approximate search, per query zone.
+
+    Every zone with a valid embedding is a query; the exact answer is its k
+    nearest other zones.
+    """
+    index = build_zone_index(spark, tables_dir, new_work_dir(spark, "zone_index"), cells)
+    vectors = index.members
+    exact = vs.exact_neighbors(vectors, index, k)
+    approx = vs.approximate_neighbors(vectors, index, k, nprobe)
+    hits = exact.join(approx.select("qid", "xid"), ["qid", "xid"], "left_semi") \
+        .groupBy("qid").agg(F.count(F.lit(1)).alias("_hits"))
+    wanted = exact.groupBy("qid").agg(F.count(F.lit(1)).alias("_wanted"))
+    counts = spark.createDataFrame(
+        [(int(c), int(n)) for c, n in zip(index.cells["cell_id"], index.cells["n"])],
+        "cell_id int, n long")
+    total = int(index.cells["n"].sum())
+    scanned = vs.probe_cells(vectors, index, nprobe).join(F.broadcast(counts), "cell_id") \
+        .groupBy("qid").agg(F.sum("n").alias("_scanned"))
+    return (wanted.join(hits, "qid", "left").join(scanned, "qid", "left")
+            .select(F.col("qid").cast("int").alias("zone_id"), F.lit(k).alias("k"),
+                    F.lit(nprobe).alias("nprobe"),
+                    (F.coalesce(F.col("_hits"), F.lit(0)) / F.col("_wanted")).alias("recall_at_k"),
+                    (F.col("_scanned") / F.lit(float(total))).alias("share_scanned")))
+
+
+def load_zones(df: DataFrame, path: str, dim: int = ZONE_EMBEDDING_DIM):
+    """Bind a zone batch to the declared schema; write accepted rows sorted by zone_id.
+
+    Rows with a NULL value go to quarantine with reason 'null', rows whose
+    embedding is not ``dim`` floats with reason 'length'.  A repeated zone_id
+    among accepted rows fails the load before anything is written.
+    Returns (accepted as written, quarantined).
+    """
+    bound = bind_by_name(df, ZONE_SCHEMA)
+    any_null = F.lit(False)
+    for f in ZONE_SCHEMA.fields:
+        any_null = any_null | F.col(f.name).isNull()
+    reason = F.when(any_null, "null").when(F.size("embedding") != dim, "length")
+    tagged = bound.withColumn("reason", reason)
+    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
+    quarantined = tagged.where(F.col("reason").isNotNull())
+    repeated = accepted.groupBy("zone_id").count().where(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise ValueError(f"zone_id {repeated[0]['zone_id']} occurs more than once")
+    replace_table(accepted, path, sort_cols=["zone_id"])
+    return read_current(df.sparkSession, path), quarantined
+
+
+def zone_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the zone batch under its declared schema; return the accepted zones."""
+    accepted, _ = load_zones(zones(spark, tables_dir), new_work_dir(spark, "taxi_zones"))
+    return accepted
+
+
+ZONE_LOAD_SQL = """
+SELECT zone_id, zone_name, borough, zone_type, embedding FROM taxi_zones
+WHERE zone_id IS NOT NULL AND zone_name IS NOT NULL AND borough IS NOT NULL
+  AND zone_type IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = 384
+"""
+
+
+def embed_text(spark: SparkSession, tables_dir: str, factory=None,
+               dim: int = ZONE_EMBEDDING_DIM) -> DataFrame:
+    """Each zone's text encoded to ``dim`` floats as a batch job.
+
+    ``factory`` supplies a pretrained encoder; without one the token-hash
+    encoder stands in.
+    """
+    texts = zone_embedding_text(spark, tables_dir)
+    return emb.embed(texts, "text", "embedding", factory, dim).select("zone_id", "text",
+                                                                      "embedding")
+
+
+def check_vectors(df: DataFrame, vec_col: str = "embedding", tol: float = 1e-6) -> dict:
+    """Length, norm and NULL checks of fresh embeddings, as counts of failing rows."""
+    norm = F.sqrt(F.aggregate(vec_col, F.lit(0.0),
+                              lambda a, x: a + x.cast("double") * x.cast("double")))
+    row = df.agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(F.col(vec_col).isNull(), 1)).alias("null"),
+                 F.countDistinct(F.size(vec_col)).alias("lengths"),
+                 F.count(F.when(F.abs(norm - F.lit(1.0)) > F.lit(tol), 1)).alias("bad_norm")).first()
+    return row.asDict()
+
+
+def refresh_zone_embeddings(zone_table: DataFrame, path: str, factory=None,
+                            dim: int = FALLBACK_DIM) -> bool:
+    """Recompute embeddings from zone text and replace the table only if all pass the checks."""
+    fresh = emb.embed(zone_table.select(*ZONE_COLUMNS).withColumn("_text", zone_text()),
+                      "_text", "embedding", factory, dim).drop("_text")
+    checks = check_vectors(fresh)
+    if checks["null"] or checks["lengths"] != 1 or checks["bad_norm"]:
+        return False
+    replace_table(fresh, path, sort_cols=["zone_id"])
+    return True
+
+
+def zone_embedding_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute every zone's embedding and replace a copy of the zone table."""
+    path = new_work_dir(spark, "taxi_zones")
+    replace_table(zones(spark, tables_dir), path, sort_cols=["zone_id"])
+    refresh_zone_embeddings(read_current(spark, path), path)
+    return read_current(spark, path).select(*ZONE_COLUMNS, "embedding")

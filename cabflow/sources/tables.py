@@ -39,7 +39,7 @@ ZONE_SCHEMA = T.StructType([
     T.StructField("zone_name", T.StringType(), False),
     T.StructField("borough", T.StringType(), False),
     T.StructField("zone_type", T.StringType(), False),
-    T.StructField("embedding", T.ArrayType(T.FloatType(), False), False),
+    T.StructField("embedding", T.ArrayType(T.FloatType(), True), False),
 ])
 
 # Stored partial aggregates of the hourly tip feature, one row per batch and key.

@@ -48,3 +48,68 @@ def test_neighbors_equal_brute_force(spark, tables):
     d = data_dir(tables)
     got = rows_of_spark(zn.zone_neighbors_all(spark, d))
     assert_same_rows(got, _brute_force_neighbors(duck(d)))
+
+
+def test_ann_search_is_subset_of_radius_search(spark):
+    d = data_dir("sf0.01")
+    exact = [tuple(r) for r in zn.knn_radius(spark, d).collect()]
+    approx = [tuple(r) for r in zn.ann_search(spark, d).collect()]
+    assert all(r in exact for r in approx)
+    assert [r for r in exact if r in approx] == approx
+    assert len(approx) >= min(4, len(exact))
+
+
+def test_ann_probing_every_cell_is_exact(spark):
+    d = data_dir("sf0.01")
+    exact = [tuple(r) for r in zn.knn_radius(spark, d).collect()]
+    assert [tuple(r) for r in zn.ann_search(spark, d, nprobe=16).collect()] == exact
+
+
+def test_index_assigns_nearest_cell(spark):
+    import numpy as np
+
+    rows = zn.ann_index_build(spark, data_dir("sf0.01")).collect()
+    cents = {r["cell_id"]: np.array(r["centroid"], dtype=np.float64) for r in rows}
+    assert set(cents) == set(range(len(cents)))
+    for c in cents.values():
+        assert abs(np.linalg.norm(c) - 1) < 1e-5
+    assert len(rows) == zn.zone_unit_vectors(spark, data_dir("sf0.01")).count()
+
+
+def test_ann_vs_exact_reports_recall(spark):
+    rows = zn.ann_vs_exact(spark, data_dir("sf0.01")).collect()
+    assert rows
+    assert all(0.0 <= r["recall_at_k"] <= 1.0 and 0.0 < r["share_scanned"] <= 1.0 for r in rows)
+
+
+def test_zone_load_quarantines_and_keeps_text(spark):
+    d = data_dir("odd")
+    assert_matches_sql(zn.zone_load(spark, d), duck(d), zn.ZONE_LOAD_SQL)
+
+
+def test_refresh_replaces_only_valid_vectors(spark, scratch_dir):
+    import numpy as np
+
+    from cabflow.sources.sinks import read_current, replace_table
+    from cabflow.sources.tables import zones
+
+    d = data_dir("sf0.01")
+    out = zn.zone_embedding_refresh(spark, d).collect()
+    assert len(out) == 240
+    vecs = {r["zone_id"]: np.array(r["embedding"]) for r in out}
+    assert {len(v) for v in vecs.values()} == {64}
+    assert all(abs(np.linalg.norm(v) - 1) < 1e-6 for v in vecs.values())
+    path = f"{scratch_dir}/zones_refresh"
+    replace_table(zones(spark, d), path)
+
+    def bad_encoder():
+        return lambda texts: np.zeros((len(texts), 8))
+
+    assert not zn.refresh_zone_embeddings(read_current(spark, path), path, factory=bad_encoder)
+    assert read_current(spark, path).count() == 240
+
+
+def test_embed_text_shapes(spark):
+    rows = zn.embed_text(spark, data_dir("sf0.001")).collect()
+    assert len(rows) == 240
+    assert {len(r["embedding"]) for r in rows} == {384}
