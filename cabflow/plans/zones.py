@@ -166,9 +166,11 @@ def load_index(spark: SparkSession, path: str) -> vs.IvfIndex:
     cents = sorted(spark.read.parquet(f"{path}/centroids").collect(), key=lambda r: r[0])
     centroids = np.array([r["centroid"] for r in cents], dtype=np.float64)
     stored = spark.read.parquet(f"{path}/members")
-    vectors = vs.unit_vectors(stored, "zone_id", "embedding", None)
-    members = vectors.join(stored.select(F.col("zone_id").alias("id"), "cell_id"), "id") \
-        .withColumn("angle", F.lit(None).cast("double"))
+    members = stored.select(
+        F.col("zone_id").alias("id"),
+        vs.scale_elements("embedding", vs.l2_norm("embedding")).alias("vec"),
+        F.col("embedding").alias("raw"), "cell_id",
+        F.acos(F.lit(1.0) - F.col("distance_to_centroid")).alias("angle"))
     stats = stored.groupBy("cell_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.acos(F.lit(1.0) - F.col("distance_to_centroid"))).alias("radius")).toPandas()
@@ -243,8 +245,9 @@ def ann_vs_exact(spark: SparkSession, tables_dir: str, k: int = 5, nprobe: int =
         [(int(c), int(n)) for c, n in zip(index.cells["cell_id"], index.cells["n"])],
         "cell_id int, n long")
     total = int(index.cells["n"].sum())
-    scanned = vs.probe_cells(vectors, index, nprobe).join(F.broadcast(counts), "cell_id") \
-        .groupBy("qid").agg(F.sum("n").alias("_scanned"))
+    scanned = (vs.probe_cells(vs.query_cells(vectors, index), nprobe)
+               .join(F.broadcast(counts), "cell_id")
+               .groupBy("qid").agg(F.sum("n").alias("_scanned")))
     return (wanted.join(hits, "qid", "left").join(scanned, "qid", "left")
             .select(F.col("qid").cast("int").alias("zone_id"), F.lit(k).alias("k"),
                     F.lit(nprobe).alias("nprobe"),
