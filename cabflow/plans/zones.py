@@ -150,8 +150,7 @@ def save_index(index: vs.IvfIndex, path: str) -> None:
     spark = index.members.sparkSession
     members = index.members.select(
         F.col("id").cast("int").alias("zone_id"), "cell_id",
-        F.col("raw").alias("embedding"),
-        (F.lit(1.0) - F.cos(F.col("angle"))).alias("distance_to_centroid"))
+        F.col("raw").alias("embedding"), F.col("distance").alias("distance_to_centroid"))
     members.repartition("cell_id").write.mode("errorifexists").partitionBy("cell_id") \
         .parquet(f"{path}/members")
     rows = [(int(i), [float(x) for x in c]) for i, c in enumerate(index.centroids)]
