@@ -24,6 +24,8 @@ result equals the global window at any bucket width.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,124 @@ def _bucket(t, bucket_seconds: int):
     return F.floor(t / F.lit(bucket_seconds)).cast("long")
 
 
+@dataclass
+class Rolling:
+    """Trailing time-frame mean of ``value_col`` into ``out_col`` (see rolling_time_mean)."""
+    value_col: str
+    out_col: str
+    width_seconds: int = 10800
+    exclude_current_second: bool = False
+    scale: float | None = None
+
+
+@dataclass
+class Lag:
+    """Previous row's ``value_col`` in global order into ``out_col`` (see ordered_lag)."""
+    value_col: str
+    out_col: str
+    order_cols: list = field(default_factory=list)
+    default: object = 0
+
+
+def _rolling_events(rows: DataFrame, spec: Rolling, w: int, tag: str) -> DataFrame:
+    """Enter, leave and bucket-carry events of every second with a value."""
+    offset = 1 if spec.exclude_current_second else 0
+    exit_after = spec.width_seconds + 1
+    value = F.col(spec.value_col)
+    if spec.scale is not None:
+        contribution = F.rint(value.cast("double") * F.lit(float(spec.scale))).cast("long")
+    else:
+        contribution = value.cast("double")
+    per_second = (rows.where(value.isNotNull()).groupBy("_t")
+                  .agg(F.sum(contribution).alias("_s"), F.count(F.lit(1)).alias("_n")))
+    enter_t = F.col("_t") + F.lit(offset)
+    leave_t = F.col("_t") + F.lit(exit_after)
+    first_carry = _bucket(enter_t, w) + F.lit(1)
+    last_carry = _bucket(leave_t, w)
+
+    def event(t, sign):
+        return F.struct(t.alias("t"), (F.col("_s") * F.lit(sign)).alias("s"),
+                        (F.col("_n") * F.lit(sign)).alias("n"))
+
+    carries = F.transform(
+        F.when(first_carry <= last_carry, F.sequence(first_carry, last_carry))
+         .otherwise(F.array().cast("array<bigint>")),
+        lambda b: F.struct((b * F.lit(w)).alias("t"), F.col("_s").alias("s"),
+                           F.col("_n").alias("n")))
+    events = F.concat(F.array(event(enter_t, 1), event(leave_t, -1)), carries)
+    return (per_second.select(F.explode(events).alias("_e"))
+            .select(F.col("_e.t").alias("_t"), F.col("_e.s").alias(f"_ds{tag}"),
+                    F.col("_e.n").alias(f"_dn{tag}")))
+
+
+def _lag_carries(rows: DataFrame, spec: Lag, keys: list[str], w: int, tag: str) -> DataFrame:
+    """One row per non-empty bucket carrying the previous non-empty bucket's last value."""
+    last_in_bucket = (rows.groupBy("_b")
+                      .agg(F.max_by(F.struct(F.col(spec.value_col).alias("v")),
+                                    F.struct(*[F.col(k) for k in keys])).alias("_last")))
+    # One row per non-empty bucket: bounded by the time span, not the row count.
+    carries = (last_in_bucket
+               .withColumn("_carry", F.lag("_last").over(Window.orderBy("_b")))
+               .where(F.col("_carry").isNotNull()))
+    return carries.select((F.col("_b") * F.lit(w)).alias("_t"),
+                          F.col("_carry").alias(f"_prev{tag}"))
+
+
+def time_windows(df: DataFrame, time_col: str, rollings: list[Rolling] | None = None,
+                 lags: list[Lag] | None = None,
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add global rolling means and lags, all computed over one bucketed exchange.
+
+    Rows, rolling events and lag carry rows are unioned under their time
+    bucket; every window partitions by that bucket, so Spark shuffles the
+    rows once however many features are computed.
+    """
+    rollings, lags = list(rollings or []), list(lags or [])
+    w = bucket_seconds
+    rows = df.withColumn("_t", epoch_seconds(time_col)).withColumn("_b", _bucket(F.col("_t"), w))
+    parts = []
+    marked = rows.withColumn("_kind", F.lit(1))
+    for i, spec in enumerate(rollings):
+        zero = F.lit(0).cast("long") if spec.scale is not None else F.lit(0.0)
+        marked = marked.withColumn(f"_ds{i}", zero).withColumn(f"_dn{i}", F.lit(0).cast("long"))
+        parts.append(_rolling_events(rows, spec, w, str(i)).withColumn("_kind", F.lit(2)))
+    lag_keys = []
+    for j, spec in enumerate(lags):
+        keys = [time_col] + [c for c in spec.order_cols if c != time_col]
+        lag_keys.append(keys)
+        marked = marked.withColumn(f"_prev{j}", F.struct(F.col(spec.value_col).alias("v")))
+        parts.append(_lag_carries(rows, spec, keys, w, str(j)).withColumn("_kind", F.lit(0 - j)))
+    unioned = marked
+    for part in parts:
+        unioned = unioned.unionByName(part, allowMissingColumns=True)
+    unioned = unioned.withColumn("_b", _bucket(F.col("_t"), w))
+
+    out = unioned
+    helper = ["_t", "_b", "_kind"]
+    for i, spec in enumerate(rollings):
+        frame = (Window.partitionBy("_b").orderBy("_t")
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        total, count = F.sum(f"_ds{i}").over(frame), F.sum(f"_dn{i}").over(frame)
+        if spec.scale is not None:
+            mean = total.cast("double") / (count.cast("double") * F.lit(float(spec.scale)))
+        else:
+            mean = total / count.cast("double")
+        out = out.withColumn(f"_cnt{i}", count).withColumn(
+            spec.out_col, F.when(F.col(f"_cnt{i}") > 0, mean))
+        helper += [f"_ds{i}", f"_dn{i}", f"_cnt{i}"]
+    for j, spec in enumerate(lags):
+        # Carry rows of this lag sort first, then rows; other helper rows sort last.
+        rank = (F.when(F.col("_kind") == F.lit(0 - j), 0)
+                .when(F.col("_kind") == 1, 1).otherwise(2))
+        order = [rank] + [F.col(k).asc_nulls_first() for k in lag_keys[j]]
+        prev = F.lag(f"_prev{j}").over(Window.partitionBy("_b").orderBy(*order))
+        out = out.withColumn(f"_p{j}", prev).withColumn(
+            spec.out_col, F.when(F.col(f"_p{j}").isNull(), F.lit(spec.default))
+            .otherwise(F.col(f"_p{j}.v")))
+        helper += [f"_prev{j}", f"_p{j}"]
+    return out.where(F.col("_kind") == 1).drop(*helper)
+
+
 def rolling_time_mean(df: DataFrame, time_col: str, value_col: str, out_col: str,
                       width_seconds: int = 10800, exclude_current_second: bool = False,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
@@ -52,55 +172,8 @@ def rolling_time_mean(df: DataFrame, time_col: str, value_col: str, out_col: str
     multiples of ``1 / scale`` and summed as integers, which suits money that
     is already rounded (cents).  Without it sums are in double.
     """
-    offset = 1 if exclude_current_second else 0
-    exit_after = width_seconds + 1
-    w = bucket_seconds
-    value = F.col(value_col)
-    if scale is not None:
-        contribution = F.rint(value.cast("double") * F.lit(float(scale))).cast("long")
-    else:
-        contribution = value.cast("double")
-
-    rows = df.withColumn("_t", epoch_seconds(time_col))
-    per_second = (rows.where(value.isNotNull())
-                  .groupBy("_t")
-                  .agg(F.sum(contribution).alias("_s"), F.count(F.lit(1)).alias("_n")))
-
-    enter_t = F.col("_t") + F.lit(offset)
-    leave_t = F.col("_t") + F.lit(exit_after)
-    enters = per_second.select(enter_t.alias("_t"), F.col("_s"), F.col("_n"))
-    leaves = per_second.select(leave_t.alias("_t"), (-F.col("_s")).alias("_s"),
-                               (-F.col("_n")).alias("_n"))
-    first_carry = _bucket(enter_t, w) + F.lit(1)
-    last_carry = _bucket(leave_t, w)
-    carries = (per_second
-               .select(F.explode(F.when(first_carry <= last_carry,
-                                        F.sequence(first_carry, last_carry))).alias("_cb"),
-                       F.col("_s"), F.col("_n"))
-               .select((F.col("_cb") * F.lit(w)).alias("_t"), F.col("_s"), F.col("_n")))
-    events = (enters.unionByName(leaves).unionByName(carries)
-              .withColumnRenamed("_s", "_ds").withColumnRenamed("_n", "_dn")
-              .withColumn("_is_row", F.lit(False)))
-
-    zero = F.lit(0).cast("long") if scale is not None else F.lit(0.0)
-    marked = (rows.withColumn("_ds", zero)
-              .withColumn("_dn", F.lit(0).cast("long"))
-              .withColumn("_is_row", F.lit(True)))
-    unioned = marked.unionByName(events, allowMissingColumns=True)
-    unioned = unioned.withColumn("_b", _bucket(F.col("_t"), w))
-
-    frame = (Window.partitionBy("_b").orderBy("_t")
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("_ds").over(frame)
-    count = F.sum("_dn").over(frame)
-    if scale is not None:
-        mean = total.cast("double") / (count.cast("double") * F.lit(float(scale)))
-    else:
-        mean = total / count.cast("double")
-    out = (unioned.withColumn("_cnt", count)
-           .withColumn(out_col, F.when(F.col("_cnt") > 0, mean))
-           .where(F.col("_is_row")))
-    return out.drop("_t", "_b", "_ds", "_dn", "_is_row", "_cnt")
+    spec = Rolling(value_col, out_col, width_seconds, exclude_current_second, scale)
+    return time_windows(df, time_col, rollings=[spec], bucket_seconds=bucket_seconds)
 
 
 def ordered_lag(df: DataFrame, time_col: str, order_cols: list[str], value_col: str,
@@ -112,27 +185,5 @@ def ordered_lag(df: DataFrame, time_col: str, order_cols: list[str], value_col:
     stays NULL.  Rows tied on every key are interchangeable, so ties are only
     a concern when ``value_col`` is not among the keys.
     """
-    keys = [time_col] + [c for c in order_cols if c != time_col]
-    rows = df.withColumn("_b", _bucket(epoch_seconds(time_col), bucket_seconds))
-
-    last_in_bucket = (rows.groupBy("_b")
-                      .agg(F.max_by(F.struct(F.col(value_col).alias("v")),
-                                    F.struct(*[F.col(k) for k in keys])).alias("_last")))
-    # One row per non-empty bucket; bounded by the time span, not the row count.
-    bucket_order = Window.orderBy("_b")
-    carries = (last_in_bucket
-               .withColumn("_carry", F.lag("_last").over(bucket_order))
-               .where(F.col("_carry").isNotNull())
-               .select("_b", F.col("_carry").alias("_prev_struct"), F.lit(0).alias("_rank")))
-
-    marked = rows.withColumn("_prev_struct", F.struct(F.col(value_col).alias("v"))) \
-                 .withColumn("_rank", F.lit(1))
-    unioned = marked.unionByName(carries, allowMissingColumns=True)
-    order = [F.col("_rank")] + [F.col(k).asc_nulls_first() for k in keys]
-    w = Window.partitionBy("_b").orderBy(*order)
-    previous = F.lag("_prev_struct").over(w)
-    out = (unioned.withColumn("_p", previous)
-           .where(F.col("_rank") == 1)
-           .withColumn(out_col, F.when(F.col("_p").isNull(), F.lit(default))
-                       .otherwise(F.col("_p.v"))))
-    return out.drop("_b", "_prev_struct", "_rank", "_p")
+    spec = Lag(value_col, out_col, list(order_cols), default)
+    return time_windows(df, time_col, lags=[spec], bucket_seconds=bucket_seconds)

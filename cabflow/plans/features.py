@@ -15,7 +15,7 @@ from cabflow.functions import (epoch_seconds, hour_of_day, is_weekend, iso_day_o
                                month_key, round_half_even, safe_ratio, time_range,
                                tip_label, trip_fingerprint)
 from cabflow.operators.joins import broadcast_if_small
-from cabflow.operators.windows import ordered_lag, rolling_time_mean
+from cabflow.operators.windows import Lag, Rolling, ordered_lag, rolling_time_mean, time_windows
 from cabflow.sources.tables import trips, zones
 
 TRIP_ORDER = ["pickup_datetime", "trip_distance", "fare_amount", "tip_amount",
@@ -215,9 +215,11 @@ def feature_table(spark: SparkSession, tables_dir: str, start: str = "2015-01-01
     """
     t = trips(spark, tables_dir, TRIP_ORDER).where(time_range("pickup_datetime", start, end))
     t = rounded_trips(t).where(F.col("fare_amount") > 0)
-    t = rolling_time_mean(t, "pickup_datetime", "tip_amount", "rolling_avg_tip_3h",
-                          width_seconds=ROLLING_WIDTH_SECONDS)
-    t = _previous_distance(t, TRIP_ORDER)
+    t = time_windows(
+        t, "pickup_datetime",
+        rollings=[Rolling("tip_amount", "rolling_avg_tip_3h", ROLLING_WIDTH_SECONDS)],
+        lags=[Lag("trip_distance", "prev_trip_distance", TRIP_ORDER, 0)])
+    t = t.withColumn("prev_trip_distance", round_half_even("prev_trip_distance", 2))
     return with_calendar(t).select(
         "hour_of_day", "day_of_week", "is_weekend", "trip_distance", "passenger_count",
         "fare_amount", round_half_even("rolling_avg_tip_3h", 3).alias("rolling_avg_tip_3h"),
