@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions import month_key
+from cabflow.functions import month_key, month_keys_between, time_range
 from cabflow.session import new_work_dir
 from cabflow.sources.sinks import split_valid, write_batch
 from cabflow.sources.tables import TRIP_SCHEMA, TRIPS, table_path, trips
@@ -55,6 +55,20 @@ def read_trip_table(spark: SparkSession, trips_path: str) -> DataFrame:
     return spark.read.parquet(trips_path).select(*TRIP_COLUMNS, "month_key")
 
 
+def read_trips_between(spark: SparkSession, trips_path: str, start: str, end: str,
+                       end_inclusive: bool = True) -> DataFrame:
+    """Loaded trips picked up in a time range, reading only the months it touches.
+
+    A timestamp filter alone does not prune ``month_key`` partitions, so the
+    month keys of the range are added as a partition filter.
+    """
+    keys = month_keys_between(start, end)
+    df = spark.read.parquet(trips_path)
+    return (df.where(F.col("month_key").isin(keys)
+                     & time_range("pickup_datetime", start, end, end_inclusive))
+            .select(*TRIP_COLUMNS, "month_key"))
+
+
 def trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the trip table as one batch into a fresh month-partitioned trips table."""
     work = new_work_dir(spark, "trip_ingest")

@@ -87,3 +87,18 @@ def test_streaming_scoring_equals_batch_scoring(spark):
     streamed = rows_of_spark(stream_scoring.streaming_trip_scoring(spark, d), cols)
     batch = rows_of_spark(scoring.batch_scoring(spark, d), cols)
     assert_same_rows(streamed, batch)
+
+
+def test_time_range_read_prunes_months(spark):
+    d = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="cabflow-prune-")
+    batch = spark.read.parquet(f"{d}/taxi_trips.parquet")
+    ingest.load_trips(batch, f"{work}/t", f"{work}/q", "load_a")
+    df = ingest.read_trips_between(spark, f"{work}/t", "2015-02-01", "2015-02-28 23:59:59")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_key" in plan and "201502" in plan
+    expected = batch.where(
+        (F.col("pickup_datetime") >= F.lit("2015-02-01").cast("timestamp_ntz"))
+        & (F.col("pickup_datetime") <= F.lit("2015-02-28 23:59:59").cast("timestamp_ntz")))
+    accepted, _ = ingest.validate_trips(expected)
+    assert df.count() == accepted.count()
