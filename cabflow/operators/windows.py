@@ -1,25 +1,29 @@
-"""Global time-ordered windows that run in parallel.
+"""Global time-ordered windows that run in parallel and survive hot seconds.
 
 A window with an ORDER BY and no PARTITION BY puts the whole table in one
-task.  Both operators here cut the time line into buckets (one hour by
-default) and run an ordinary partitioned window per bucket.  Whatever a
-bucket needs from earlier buckets is brought in as a few extra rows, so the
-result equals the global window at any bucket width.
+task.  The operators here cut the time line into buckets and run an ordinary
+partitioned window per bucket.  Whatever a bucket needs from earlier buckets
+is brought in as a few extra rows, so results equal the global window at any
+bucket width.
 
 ``rolling_time_mean``
-    Mean over a trailing frame of seconds ``[t - width, t - offset]``.  Every
-    second with data becomes a "+" event when it enters a frame and a "-"
-    event when it leaves, and each bucket starts with a carry event holding
-    the seconds still inside the frame at its start.  A running sum over
-    (bucket, time) then gives each frame's sum and count in one pass, in time
-    linear in the rows: Spark's own sliding RANGE frames re-aggregate the
-    whole frame for every row.  Per-second aggregation before the events
-    keeps the extra rows proportional to the distinct seconds, not the rows.
+    Mean over a trailing frame of seconds ``[t - width, t - offset]``.  The
+    value depends only on the second, so it is computed on per-second
+    aggregates: each second with data becomes an "enter" and a "leave"
+    event, each bucket (an hour by default) starts with a carry event for
+    the seconds still inside the frame, and a running sum over (bucket,
+    second) gives every frame in linear time.  Spark's own sliding RANGE
+    frames re-aggregate the whole frame for every row.  The result is joined
+    back to the rows on the second: broadcast when small, otherwise a
+    shuffle join whose hot seconds adaptive execution splits.  No bucket
+    ever holds more than ``bucket_seconds`` evaluation points, however many
+    rows share a second.
 
 ``ordered_lag``
-    Previous row's value in a global order whose first key is time.  Each
-    bucket receives one pseudo-row that carries the last value of the
-    previous non-empty bucket, so empty stretches of time are bridged.
+    Previous row's value in a global order whose first key is time.  Rows
+    are windowed per bucket (ten minutes by default), and each bucket receives
+    one carry row with the last value of the previous non-empty bucket, so
+    empty stretches of time are bridged.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.calendar import epoch_seconds
 
 DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_LAG_BUCKET_SECONDS = 600
 
 
 def _bucket(t, bucket_seconds: int):
@@ -57,35 +62,59 @@ class Lag:
     default: object = 0
 
 
-def _rolling_events(rows: DataFrame, spec: Rolling, w: int, tag: str) -> DataFrame:
-    """Enter, leave and bucket-carry events of every second with a value."""
+def _per_second_rolling(rows: DataFrame, spec: Rolling, w: int) -> DataFrame:
+    """(``_t``, ``out_col``) for every distinct second of ``rows``.
+
+    Each second is aggregated once; seconds with values become enter, leave
+    and bucket-carry events.  A running sum over (bucket, second) then gives
+    every frame.  Only distinct seconds take part, so a bucket holds at most
+    ``w`` evaluation points however many rows share a second.
+    """
     offset = 1 if spec.exclude_current_second else 0
     exit_after = spec.width_seconds + 1
     value = F.col(spec.value_col)
     if spec.scale is not None:
         contribution = F.rint(value.cast("double") * F.lit(float(spec.scale))).cast("long")
+        zero = F.lit(0).cast("long")
     else:
         contribution = value.cast("double")
-    per_second = (rows.where(value.isNotNull()).groupBy("_t")
-                  .agg(F.sum(contribution).alias("_s"), F.count(F.lit(1)).alias("_n")))
+        zero = F.lit(0.0)
+    per_second = (rows.groupBy("_t")
+                  .agg(F.coalesce(F.sum(contribution), zero).alias("_s"),
+                       F.count(value).alias("_n")))
     enter_t = F.col("_t") + F.lit(offset)
     leave_t = F.col("_t") + F.lit(exit_after)
     first_carry = _bucket(enter_t, w) + F.lit(1)
     last_carry = _bucket(leave_t, w)
 
-    def event(t, sign):
+    def event(t, sign, kind):
         return F.struct(t.alias("t"), (F.col("_s") * F.lit(sign)).alias("s"),
-                        (F.col("_n") * F.lit(sign)).alias("n"))
+                        (F.col("_n") * F.lit(sign)).alias("n"), F.lit(kind).alias("k"))
 
     carries = F.transform(
         F.when(first_carry <= last_carry, F.sequence(first_carry, last_carry))
          .otherwise(F.array().cast("array<bigint>")),
         lambda b: F.struct((b * F.lit(w)).alias("t"), F.col("_s").alias("s"),
-                           F.col("_n").alias("n")))
-    events = F.concat(F.array(event(enter_t, 1), event(leave_t, -1)), carries)
-    return (per_second.select(F.explode(events).alias("_e"))
-            .select(F.col("_e.t").alias("_t"), F.col("_e.s").alias(f"_ds{tag}"),
-                    F.col("_e.n").alias(f"_dn{tag}")))
+                           F.col("_n").alias("n"), F.lit(0).alias("k")))
+    point = F.struct(F.col("_t").alias("t"), zero.alias("s"), F.lit(0).cast("long").alias("n"),
+                     F.lit(1).alias("k"))
+    events = F.concat(F.array(point), F.when(
+        F.col("_n") > 0, F.concat(F.array(event(enter_t, 1, 0), event(leave_t, -1, 0)), carries))
+        .otherwise(F.array().cast("array<struct<t:bigint,s:{0},n:bigint,k:int>>".format(
+            "bigint" if spec.scale is not None else "double"))))
+    flat = (per_second.select(F.explode(events).alias("_e"))
+            .select(F.col("_e.t").alias("_t"), F.col("_e.s").alias("_ds"),
+                    F.col("_e.n").alias("_dn"), F.col("_e.k").alias("_k"))
+            .withColumn("_b", _bucket(F.col("_t"), w)))
+    frame = (Window.partitionBy("_b").orderBy("_t")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    total, count = F.sum("_ds").over(frame), F.sum("_dn").over(frame)
+    if spec.scale is not None:
+        mean = total.cast("double") / (count.cast("double") * F.lit(float(spec.scale)))
+    else:
+        mean = total / count.cast("double")
+    return (flat.withColumn("_cnt", count).withColumn(spec.out_col, F.when(F.col("_cnt") > 0, mean))
+            .where(F.col("_k") == 1).select("_t", spec.out_col))
 
 
 def _lag_carries(rows: DataFrame, spec: Lag, keys: list[str], w: int, tag: str) -> DataFrame:
@@ -102,24 +131,29 @@ def _lag_carries(rows: DataFrame, spec: Lag, keys: list[str], w: int, tag: str)
 
 
 def time_windows(df: DataFrame, time_col: str, rollings: list[Rolling] | None = None,
-                 lags: list[Lag] | None = None,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add global rolling means and lags, all computed over one bucketed exchange.
-
-    Rows, rolling events and lag carry rows are unioned under their time
-    bucket; every window partitions by that bucket, so Spark shuffles the
-    rows once however many features are computed.
+                 lags: list[Lag] | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                 lag_bucket_seconds: int = DEFAULT_LAG_BUCKET_SECONDS) -> DataFrame:
+    """Add global rolling means and lags to every row of ``df``.
+
+    Rolling means are computed per distinct second and joined back on the
+    second: a broadcast when the per-second table is small, otherwise a
+    shuffle join whose hot keys adaptive execution splits.  Lags run one
+    window per time bucket over the rows plus one carry row per bucket; all
+    lags share that one exchange.
     """
     rollings, lags = list(rollings or []), list(lags or [])
-    w = bucket_seconds
-    rows = df.withColumn("_t", epoch_seconds(time_col)).withColumn("_b", _bucket(F.col("_t"), w))
-    parts = []
+    base = df.withColumn("_t", epoch_seconds(time_col))
+    means = [_per_second_rolling(base, spec, bucket_seconds) for spec in rollings]
+    out = _with_lags(base, time_col, lags, lag_bucket_seconds) if lags else base
+    for per_second in means:
+        out = out.join(per_second, "_t", "left")
+    return out.drop("_t")
+
+
+def _with_lags(rows: DataFrame, time_col: str, lags: list[Lag], w: int) -> DataFrame:
+    rows = rows.withColumn("_b", _bucket(F.col("_t"), w))
     marked = rows.withColumn("_kind", F.lit(1))
-    for i, spec in enumerate(rollings):
-        zero = F.lit(0).cast("long") if spec.scale is not None else F.lit(0.0)
-        marked = marked.withColumn(f"_ds{i}", zero).withColumn(f"_dn{i}", F.lit(0).cast("long"))
-        parts.append(_rolling_events(rows, spec, w, str(i)).withColumn("_kind", F.lit(2)))
-    lag_keys = []
+    parts, lag_keys = [], []
     for j, spec in enumerate(lags):
         keys = [time_col] + [c for c in spec.order_cols if c != time_col]
         lag_keys.append(keys)
@@ -128,23 +162,10 @@ def time_windows(df: DataFrame, time_col: str, rollings: list[Rolling] | None =
     unioned = marked
     for part in parts:
         unioned = unioned.unionByName(part, allowMissingColumns=True)
-    unioned = unioned.withColumn("_b", _bucket(F.col("_t"), w))
-
-    out = unioned
-    helper = ["_t", "_b", "_kind"]
-    for i, spec in enumerate(rollings):
-        frame = (Window.partitionBy("_b").orderBy("_t")
-                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        total, count = F.sum(f"_ds{i}").over(frame), F.sum(f"_dn{i}").over(frame)
-        if spec.scale is not None:
-            mean = total.cast("double") / (count.cast("double") * F.lit(float(spec.scale)))
-        else:
-            mean = total / count.cast("double")
-        out = out.withColumn(f"_cnt{i}", count).withColumn(
-            spec.out_col, F.when(F.col(f"_cnt{i}") > 0, mean))
-        helper += [f"_ds{i}", f"_dn{i}", f"_cnt{i}"]
+    out = unioned.withColumn("_b", _bucket(F.col("_t"), w))
+    helper = ["_b", "_kind"]
     for j, spec in enumerate(lags):
-        # Carry rows of this lag sort first, then rows; other helper rows sort last.
+        # Carry rows of this lag sort first, then rows; other carry rows sort last.
         rank = (F.when(F.col("_kind") == F.lit(0 - j), 0)
                 .when(F.col("_kind") == 1, 1).otherwise(2))
         order = [rank] + [F.col(k).asc_nulls_first() for k in lag_keys[j]]
@@ -177,7 +198,8 @@ def rolling_time_mean(df: DataFrame, time_col: str, value_col: str, out_col: str
 
 
 def ordered_lag(df: DataFrame, time_col: str, order_cols: list[str], value_col: str,
-                out_col: str, default=0, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                out_col: str, default=0,
+                bucket_seconds: int = DEFAULT_LAG_BUCKET_SECONDS) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the previous row in global order.
 
     The order is ``time_col`` then ``order_cols``, all ascending with NULLs
@@ -186,4 +208,4 @@ def ordered_lag(df: DataFrame, time_col: str, order_cols: list[str], value_col:
     a concern when ``value_col`` is not among the keys.
     """
     spec = Lag(value_col, out_col, list(order_cols), default)
-    return time_windows(df, time_col, lags=[spec], bucket_seconds=bucket_seconds)
+    return time_windows(df, time_col, lags=[spec], lag_bucket_seconds=bucket_seconds)
