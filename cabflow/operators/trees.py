@@ -239,6 +239,7 @@ def register_sql_function(spark: SparkSession, model: TreeModel,
                           function_name: str | None = None) -> str:
     """Register ``<name>(f0, ..., f5)`` returning the logit, callable from SQL."""
     name = function_name or sql_function_name(model.name)
+    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     if model.n_nodes <= CASE_MAX_NODES:
         params = ", ".join(f"{c} FLOAT" for c in FEATURES)
         body = logit_sql(model, FEATURES)

@@ -29,6 +29,23 @@ def tip_model(spark: SparkSession, tables_dir: str, name: str = MODEL_NAME) -> T
     return load_model(model_nodes(spark, tables_dir), name)
 
 
+def register_model(spark: SparkSession, store: str | None = None, name: str | None = None,
+                   path: str | None = None, function_name: str | None = None) -> str:
+    """Make a stored model callable from SQL; returns the SQL function name.
+
+    The model is resolved by name through the store's manifest or directly
+    by path.  The function takes the six features in model order and
+    returns the logit, e.g. ``SELECT tip_classifier(hour, weekday, weekend,
+    distance, passengers, fare)``.
+    """
+    from cabflow.operators.model_store import resolve_model
+    from cabflow.operators.trees import register_sql_function
+
+    nodes = resolve_model(spark, store, name=name, path=path)
+    model_name = name or nodes.select("model_name").first()[0]
+    return register_sql_function(spark, load_model(nodes, model_name), function_name)
+
+
 def score(df: DataFrame, model: TreeModel, columns: list[str] | None = None) -> DataFrame:
     """Add ``logit`` and ``tip_probability``; NULL when a feature is NULL."""
     return (df.withColumn("logit", logit(model, columns or FEATURES))
