@@ -48,6 +48,19 @@ FROM taxi_zones
 """
 
 
+def anchor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search anchor: the lowest-id zone whose name contains "HIA" (case-sensitive)."""
+    z = zones(spark, tables_dir, ZONE_COLUMNS)
+    return (z.where(F.col("zone_name").contains(ANCHOR_NAME_PART))
+            .orderBy(F.col("zone_id").asc()).limit(1))
+
+
+ANCHOR_LOOKUP_SQL = """
+SELECT zone_id, zone_name, borough, zone_type FROM taxi_zones
+WHERE contains(zone_name, 'HIA') ORDER BY zone_id LIMIT 1
+"""
+
+
 def _anchored(spark: SparkSession, tables_dir: str) -> DataFrame:
     z = zones(spark, tables_dir)
     _, vec = vs.anchor(z, ANCHOR_NAME_PART)

@@ -113,3 +113,9 @@ def test_embed_text_shapes(spark):
     rows = zn.embed_text(spark, data_dir("sf0.001")).collect()
     assert len(rows) == 240
     assert {len(r["embedding"]) for r in rows} == {384}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_anchor_lookup(spark, tables):
+    d = data_dir(tables)
+    assert_matches_sql(zn.anchor_lookup(spark, d), duck(d), zn.ANCHOR_LOOKUP_SQL)
