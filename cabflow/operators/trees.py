@@ -130,12 +130,6 @@ def logit(model: TreeModel, columns: list[str] | None = None) -> Column:
     return logit_udf(model)(*[F.col(c) for c in cols])
 
 
-def cumulative_logits(model: TreeModel, columns: list[str] | None = None) -> Column:
-    """Array of the logit after each round: element r sums trees 0..r."""
-    cols = columns or FEATURES
-    return cumulative_udf(model)(*[F.col(c) for c in cols])
-
-
 class FlatModel:
     """All trees in parallel node arrays, plus one invalid sentinel node at the end.
 
@@ -213,24 +207,6 @@ def logit_udf(model: TreeModel):
     return tree_logit
 
 
-def cumulative_udf(model: TreeModel):
-    """A pandas UDF (f0, ..., f5) -> array of logits after each round."""
-    flat = FlatModel(model)
-
-    @F.pandas_udf("array<double>")
-    def tree_cumulative(f0: pd.Series, f1: pd.Series, f2: pd.Series, f3: pd.Series,
-                        f4: pd.Series, f5: pd.Series) -> pd.Series:
-        x = _feature_matrix([f0, f1, f2, f3, f4, f5])
-        values = flat.tree_values(x)
-        running = np.cumsum(values, axis=1)
-        bad = np.isnan(x).any(axis=1)
-        out = [None if b else [None if np.isnan(v) else float(v) for v in row]
-               for b, row in zip(bad, running)]
-        return pd.Series(out, dtype=object)
-
-    return tree_cumulative
-
-
 def sql_function_name(model_name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", "_", model_name)
 
