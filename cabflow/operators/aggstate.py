@@ -23,12 +23,18 @@ STATE_KEY = ["batch_id"] + KEYS
 
 
 def build_states(trips: DataFrame, ts: str = "pickup_datetime",
-                 value: str = "tip_amount") -> DataFrame:
-    """One state per key present in ``trips``; every input row counts."""
+                 value: str = "tip_amount", extra_keys: list[str] | None = None) -> DataFrame:
+    """One state per key present in ``trips``; every input row counts.
+
+    ``extra_keys`` adds grouping columns (such as the pickup zone).  The
+    aggregation is partial on the map side, so a hot key reaches the shuffle
+    as one row per task.
+    """
+    extra = list(extra_keys or [])
     keyed = trips.select(hour_of_day(ts).cast("smallint").alias("hour_of_day"),
                          iso_day_of_week(ts).cast("smallint").alias("day_of_week"),
-                         as_double(value).alias("_v"))
-    return keyed.groupBy(*KEYS).agg(
+                         *extra, as_double(value).alias("_v"))
+    return keyed.groupBy(*KEYS, *extra).agg(
         F.coalesce(F.sum("_v"), F.lit(0.0)).alias("tip_sum"),
         F.count("_v").alias("tip_count"),
         F.count(F.lit(1)).alias("trip_count"))

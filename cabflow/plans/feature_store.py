@@ -8,7 +8,9 @@ table, and compact the state table in place (as a new version).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabflow.functions import round_half_even
 from cabflow.operators import aggstate
 from cabflow.session import new_work_dir
 from cabflow.sources.sinks import read_current, replace_table
@@ -29,6 +31,25 @@ FROM taxi_trips GROUP BY 1, 2
 """
 
 
+def hourly_tip_rollup_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finalised mean tip and trip count per pickup zone, hour and ISO weekday."""
+    t = trips(spark, tables_dir, ["pickup_datetime", "tip_amount", "pickup_zone_id"])
+    built = aggstate.build_states(t, extra_keys=["pickup_zone_id"])
+    mean = F.try_divide(F.col("tip_sum"), F.col("tip_count").cast("double"))
+    return built.select("pickup_zone_id", *aggstate.KEYS,
+                        round_half_even(mean, 3).alias("avg_tip"), "trip_count")
+
+
+HOURLY_TIP_ROLLUP_BY_ZONE_SQL = """
+SELECT pickup_zone_id, CAST(hour(pickup_datetime) AS SMALLINT) AS hour_of_day,
+       CAST(isodow(pickup_datetime) AS SMALLINT) AS day_of_week,
+       round_even(sum(CAST(tip_amount AS DOUBLE)) / nullif(CAST(count(tip_amount) AS DOUBLE), 0)
+                  * 1000, 0) / 1000 AS avg_tip,
+       count(*) AS trip_count
+FROM taxi_trips GROUP BY 1, 2, 3
+"""
+
+
 def agg_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finalised mean tip and trip count per key from the stored states."""
     return aggstate.merge_states(states(spark, tables_dir))

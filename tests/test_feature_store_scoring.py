@@ -14,6 +14,7 @@ CASES = [
     (fs.agg_state_merge, fs.AGG_STATE_MERGE_SQL, False),
     (fs.hourly_feature_store, fs.HOURLY_FEATURE_STORE_SQL, True),
     (fs.agg_state_compact, fs.AGG_STATE_COMPACT_SQL, False),
+    (fs.hourly_tip_rollup_by_zone, fs.HOURLY_TIP_ROLLUP_BY_ZONE_SQL, False),
     (sc.trip_logits, sc.TRIP_LOGITS_SQL, False),
     (sc.score_one_trip, sc.SCORE_ONE_TRIP_SQL, False),
     (sc.top_scored_trips, sc.TOP_SCORED_TRIPS_SQL, True),
