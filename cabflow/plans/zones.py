@@ -158,6 +158,21 @@ def zone_neighbors_all(spark: SparkSession, tables_dir: str, k: int = 5,
                         F.col("xid").cast("int").alias("neighbor_id"), "distance")
 
 
+ZONE_NEIGHBORS_ALL_SQL = """
+WITH v AS (SELECT zone_id, CAST(embedding AS DOUBLE[]) AS e FROM taxi_zones
+           WHERE embedding IS NOT NULL AND len(embedding) = 384
+             AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * x)) > 0),
+p AS (SELECT a.zone_id, b.zone_id AS neighbor_id,
+             round_even(least(greatest(1 - list_dot_product(a.e, b.e)
+                / (sqrt(list_dot_product(a.e, a.e)) * sqrt(list_dot_product(b.e, b.e))), 0), 2)
+                * 10000, 0) / 10000 AS distance
+      FROM v a JOIN v b ON a.zone_id <> b.zone_id)
+SELECT zone_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY distance, neighbor_id) AS rank
+  FROM p) WHERE rank <= 5
+"""
+
+
 def save_index(index: vs.IvfIndex, path: str) -> None:
     """Store the index: members partitioned by cell, and the centroids beside them."""
     spark = index.members.sparkSession

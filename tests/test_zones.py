@@ -25,29 +25,10 @@ def test_job_matches_sql(spark, tables, job, sql, ordered):
     assert_matches_sql(job(spark, d), duck(d), sql, ordered=ordered)
 
 
-def _brute_force_neighbors(con, k=5):
-    rows = con.execute("""
-        WITH v AS (SELECT zone_id, CAST(embedding AS DOUBLE[]) AS e FROM taxi_zones
-                   WHERE embedding IS NOT NULL AND len(embedding) = 384
-                     AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * x)) > 0),
-        p AS (SELECT a.zone_id, b.zone_id AS neighbor_id,
-                     round_even(least(greatest(1 - list_dot_product(a.e, b.e)
-                        / (sqrt(list_dot_product(a.e, a.e)) * sqrt(list_dot_product(b.e, b.e))), 0), 2)
-                        * 10000, 0) / 10000 AS distance
-              FROM v a JOIN v b ON a.zone_id <> b.zone_id)
-        SELECT zone_id, CAST(rank AS INTEGER), neighbor_id, distance FROM (
-          SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY distance, neighbor_id) AS rank
-          FROM p) WHERE rank <= 5""").fetchall()
-    return rows
-
-
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_neighbors_equal_brute_force(spark, tables):
-    from tests.compare import assert_same_rows, rows_of_spark
-
     d = data_dir(tables)
-    got = rows_of_spark(zn.zone_neighbors_all(spark, d))
-    assert_same_rows(got, _brute_force_neighbors(duck(d)))
+    assert_matches_sql(zn.zone_neighbors_all(spark, d), duck(d), zn.ZONE_NEIGHBORS_ALL_SQL)
 
 
 def test_ann_search_is_subset_of_radius_search(spark):
