@@ -100,3 +100,21 @@ def test_embed_text_shapes(spark):
 def test_anchor_lookup(spark, tables):
     d = data_dir(tables)
     assert_matches_sql(zn.anchor_lookup(spark, d), duck(d), zn.ANCHOR_LOOKUP_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_index_cell_is_nearest_centroid(spark, tables):
+    import numpy as np
+
+    d = data_dir(tables)
+    rows = zn.ann_index_build(spark, d).collect()
+    cents = {r["cell_id"]: np.array(r["centroid"], dtype=np.float64) for r in rows}
+    matrix = np.stack([cents[i] for i in sorted(cents)])
+    emb = {r["zone_id"]: np.array(r["embedding"], dtype=np.float64)
+           for r in zn.zones(spark, d).collect() if r["embedding"] is not None}
+    for r in rows:
+        v = emb[r["zone_id"]]
+        cos = matrix @ (v / np.linalg.norm(v)) / np.linalg.norm(matrix, axis=1)
+        best = int(np.argmax(cos))
+        assert cos[best] - cos[r["cell_id"]] < 1e-6
+        assert abs(r["distance_to_centroid"] - (1 - cos[r["cell_id"]])) < 1e-5
