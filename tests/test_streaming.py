@@ -102,3 +102,29 @@ def test_time_range_read_prunes_months(spark):
         & (F.col("pickup_datetime") <= F.lit("2015-02-28 23:59:59").cast("timestamp_ntz")))
     accepted, _ = ingest.validate_trips(expected)
     assert df.count() == accepted.count()
+
+
+def test_streaming_scoring_restart_neither_loses_nor_repeats(spark):
+    d = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="cabflow-score-")
+    schema = _split_feed(spark, d, f"{work}/staged", 3)
+    feed_dir = f"{work}/feed"
+    os.makedirs(feed_dir)
+    model = scoring.tip_model(spark, d)
+    preds, ck = f"{work}/preds", f"{work}/ck"
+
+    def arrive(i):
+        src = f"{work}/staged/part{i}"
+        for name in os.listdir(src):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(src, name), os.path.join(feed_dir, f"p{i}-{name}"))
+
+    arrive(0)
+    stream_scoring.score_stream(feeds.trip_feed(spark, feed_dir, schema, 1), model, preds, ck)
+    arrive(1)
+    arrive(2)
+    stream_scoring.score_stream(feeds.trip_feed(spark, feed_dir, schema, 1), model, preds, ck)
+    cols = ["trip_id", "pickup_datetime", "tip_probability"]
+    streamed = rows_of_spark(scoring.read_predictions(spark, preds), cols)
+    batch = rows_of_spark(scoring.batch_scoring(spark, d), cols)
+    assert_same_rows(streamed, batch)
