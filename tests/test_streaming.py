@@ -128,3 +128,30 @@ def test_streaming_scoring_restart_neither_loses_nor_repeats(spark):
     streamed = rows_of_spark(scoring.read_predictions(spark, preds), cols)
     batch = rows_of_spark(scoring.batch_scoring(spark, d), cols)
     assert_same_rows(streamed, batch)
+
+
+def test_streaming_ingest_restart_and_quarantine(spark):
+    d = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="cabflow-ingest-")
+    schema = _split_feed(spark, d, f"{work}/staged", 3)
+    feed_dir = f"{work}/feed"
+    os.makedirs(feed_dir)
+    trips_path, quarantine, ck = f"{work}/trips", f"{work}/quarantine", f"{work}/ck"
+
+    def arrive(i):
+        src = f"{work}/staged/part{i}"
+        for name in os.listdir(src):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(src, name), os.path.join(feed_dir, f"p{i}-{name}"))
+
+    arrive(0)
+    arrive(1)
+    stream_ingest.ingest_stream(feeds.trip_feed(spark, feed_dir, schema, 1), trips_path,
+                                quarantine, ck)
+    arrive(2)
+    stream_ingest.ingest_stream(feeds.trip_feed(spark, feed_dir, schema, 1), trips_path,
+                                quarantine, ck)
+    loaded = ingest.read_trip_table(spark, trips_path)
+    assert_matches_sql(loaded, duck(d), ingest.TRIP_INGEST_SQL)
+    total = spark.read.parquet(f"{d}/taxi_trips.parquet").count()
+    assert loaded.count() + spark.read.parquet(quarantine).count() == total
