@@ -49,3 +49,30 @@ def test_replace_keeps_previous_version_readable(spark, scratch_dir):
     assert current_version(spark, path) > v1
     assert read_current(spark, path).count() == 5
     assert spark.read.parquet(f"{path}/version={v1}").count() == 3
+
+
+def test_failed_replacement_keeps_old_version(spark, scratch_dir):
+    path = f"{scratch_dir}/replace_fails"
+    replace_table(spark.range(4), path)
+    before = current_version(spark, path)
+    broken = spark.range(10).withColumn(
+        "x", F.when(F.col("id") == 7, F.raise_error(F.lit("write interrupted for the test")))
+        .otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        replace_table(broken, path)
+    assert current_version(spark, path) == before
+    assert read_current(spark, path).count() == 4
+
+
+def test_scoring_rerun_replaces_and_new_run_appends(spark, scratch_dir):
+    from cabflow.plans.scoring import read_predictions, run_batch_scoring
+
+    d = data_dir("sf0.001")
+    path = f"{scratch_dir}/predictions_rerun"
+    first = run_batch_scoring(spark, d, path, run_id="run_a").count()
+    run_batch_scoring(spark, d, path, run_id="run_a")
+    assert read_predictions(spark, path).count() == first
+    run_batch_scoring(spark, d, path, run_id="run_b")
+    assert read_predictions(spark, path).count() == 2 * first
+    months = {r[0] for r in spark.read.parquet(path).select("month_key").distinct().collect()}
+    assert months <= {201501, 201502, 201503, 201504, 201505, 201506}
