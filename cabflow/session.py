@@ -39,19 +39,17 @@ def get_session(app_name: str = "cabflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this application.
 
-    Raises when the cluster names none: writing to a machine-local temporary
-    folder would lose data when an executor goes away.
+    That is the folder set on the session or named by ``spark.checkpoint.dir``.
+    Where neither is given, it lies in the warehouse, which a cluster shares
+    as well; a machine-local temporary folder would lose data with its machine.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if conf_dir:
-            spark.sparkContext.setCheckpointDir(conf_dir)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for "
-            "checkpoints and written tables")
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(shared)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
