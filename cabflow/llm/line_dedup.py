@@ -69,8 +69,13 @@ def _with_keys(lines: DataFrame, classes: bytes) -> DataFrame:
     return lines.withColumn("words", words).withColumn("keys", keys).drop("words", "line")
 
 
-def similar_lines(lines: DataFrame, classes: bytes, similarity: float = SIMILARITY) -> DataFrame:
-    """(line_id, earlier): each line of ``lines(line_id, first_at, line)`` and every earlier line like it."""
+def lines_like_earlier_ones(lines: DataFrame, classes: bytes, similarity: float = SIMILARITY) -> DataFrame:
+    """(line_id): the lines of ``lines(line_id, first_at, line)`` that match an earlier one.
+
+    One match is enough, so lines are first compared with the earliest line of
+    each shingle they share, which settles most members of a large group of
+    variants.  Only those still open are joined to all their other candidates.
+    """
     sets = _with_keys(lines, classes).withColumn("n", F.size("keys"))
     # Sets too small to lose one shingle and still match can only match as equals.  They get an empty
     # prefix instead of a filter, which Spark would push below the shingles and so compute them twice.
@@ -80,24 +85,33 @@ def similar_lines(lines: DataFrame, classes: bytes, similarity: float = SIMILARI
                             F.posexplode_outer(F.slice("keys", F.lit(1), prefix)).alias("place", "key"))
                 .where("key is not null"))
     postings = materialise(postings, "line_postings")
-    shared = postings.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
-    held = materialise(postings.join(shared, "key"), "shared_postings")
-    a, b = held.alias("a"), held.alias("b")
-    least = similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n")) - 1e-9
-    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.first_at") < F.col("b.first_at"))
-                    & (F.col("a.n") >= similarity * F.col("b.n") - 1e-9)
-                    & (F.col("b.n") >= similarity * F.col("a.n") - 1e-9)
-                    & (1 + F.least(F.col("a.n") - F.col("a.place") - 1, F.col("b.n") - F.col("b.place") - 1) >= least))
-             .select(F.col("b.line_id").alias("line_id"), F.col("a.line_id").alias("earlier")).distinct())
-    pairs = materialise(pairs, "line_pairs")
-    wanted = pairs.select(F.explode(F.array("line_id", "earlier")).alias("line_id")).distinct()
-    keys = materialise(_with_keys(lines.join(wanted, "line_id", "left_semi"), classes).select("line_id", "keys"),
-                       "line_sets")
-    both = F.size(F.array_intersect("keys", "earlier_keys"))
-    return (pairs.join(keys, "line_id")
-            .join(keys.select(F.col("line_id").alias("earlier"), F.col("keys").alias("earlier_keys")), "earlier")
-            .where(both >= similarity * (F.size("keys") + F.size("earlier_keys") - both) - 1e-9)
-            .select("line_id", "earlier"))
+    own = F.struct("first_at", "line_id", "n", "place")
+    firsts = postings.groupBy("key").agg(F.count("*").alias("lines"), F.min(own).alias("first")).where("lines > 1")
+    held = materialise(postings.join(firsts.select("key", "first"), "key"), "shared_postings")
+    keys = materialise(_with_keys(lines.join(held.select("line_id").distinct(), "line_id", "left_semi"), classes)
+                       .select("line_id", "keys"), "line_sets")
+
+    def could_match(a: str, b: str) -> Column:
+        """Length and position filters on two postings of one shingle, the first of the earlier line."""
+        size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("n", "place") for x in (a, b))
+        least = similarity / (1 + similarity) * (size_a + size_b) - 1e-9
+        return ((F.col(f"{a}.first_at") < F.col(f"{b}.first_at"))
+                & (size_a >= similarity * size_b - 1e-9) & (size_b >= similarity * size_a - 1e-9)
+                & (F.least(size_a - at_a, size_b - at_b) >= least))
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("keys", "earlier_keys"))
+        return (pairs.distinct().join(keys, "line_id")
+                .join(keys.select(F.col("line_id").alias("earlier"), F.col("keys").alias("earlier_keys")), "earlier")
+                .where(both >= similarity * (F.size("keys") + F.size("earlier_keys") - both) - 1e-9)
+                .select("line_id").distinct())
+
+    settled = materialise(matching(held.alias("b").where(could_match("first", "b"))
+                                   .select("line_id", F.col("first.line_id").alias("earlier"))), "settled_lines")
+    still_open = held.join(settled, "line_id", "left_anti")
+    others = (held.alias("a").join(still_open.alias("b"), (F.col("a.key") == F.col("b.key")) & could_match("a", "b"))
+              .select(F.col("b.line_id").alias("line_id"), F.col("a.line_id").alias("earlier")))
+    return settled.unionByName(matching(others))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -121,7 +135,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = word_classes(worded)
     once = (worded.withColumn("line_id", line_id).withColumn("at", at)
             .join(firsts, "line_id").where(F.col("at") == F.col("first_at")).select("line_id", "first_at", "line"))
-    later = materialise(similar_lines(once, classes, similarity).select("line_id").distinct(), "later_lines")
+    later = materialise(lines_like_earlier_ones(once, classes, similarity), "later_lines")
     judged = (marks.join(firsts, "line_id", "left").join(later.withColumn("like", F.lit(True)), "line_id", "left")
               .withColumn("repeats", F.col("like").isNotNull() | (at != F.col("first_at"))))
     return (judged.groupBy("id").agg(F.count_distinct("place").alias("n_lines"),
