@@ -6,20 +6,12 @@ as float, is at most the threshold), child ids, leaf ``value`` and the tree
 ``weight``.  The logit of a row is the sum over trees of weight times the
 value of the leaf it reaches.
 
-Scoring is a map-only stage with no shuffle, in one of two forms:
-
-* small ensembles compile into nested CASE expressions evaluated in the JVM;
-  the same SQL text backs a temporary SQL function;
-* large ensembles (above ``CASE_MAX_NODES`` nodes) are flattened into node
-  arrays and traversed with NumPy in an Arrow-batched pandas UDF, a few
-  vector operations per tree level for a whole batch.  Measured on 1.9M
-  trips with the 60-tree model, this added a quarter of the CPU time of the
-  generated CASE code, whose one huge method the JIT will not compile.
-
-Both forms give the same logit: features compared as float, tree values
-summed in tree order, NULL for a NULL feature or a malformed path.  Only the
-model's nodes reach the driver; their number is bounded by the model size,
-which is checked.
+Scoring is a map-only stage with no shuffle: the trees are flattened into node
+arrays and traversed with NumPy in an Arrow-batched pandas UDF, a few vector
+operations per tree level for a whole batch.  Features are compared as float,
+tree values are summed in tree order, and a NULL or NaN feature or a malformed
+path gives NULL, whatever the model's size.  Only the model's nodes reach the
+driver.  ``logit_sql`` states the same logit as SQL text, for checking.
 """
 
 from __future__ import annotations
@@ -36,7 +28,6 @@ from pyspark.sql import functions as F
 # Feature order of the tip models: index i of a split refers to FEATURES[i].
 FEATURES = ["hour_of_day", "day_of_week", "is_weekend", "trip_distance",
             "passenger_count", "fare_amount"]
-MAX_MODEL_NODES = 200_000
 
 
 @dataclass
@@ -62,10 +53,7 @@ def load_model(nodes: DataFrame, model_name: str) -> TreeModel:
             .select("tree_id", "node_id", "feature", "threshold", "left", "right",
                     "value", "weight")
             .dropDuplicates(["tree_id", "node_id"])
-            .limit(MAX_MODEL_NODES + 1)
             .collect())
-    if len(rows) > MAX_MODEL_NODES:
-        raise ValueError(f"model {model_name!r} has more than {MAX_MODEL_NODES} nodes")
     if not rows:
         raise ValueError(f"no nodes for model {model_name!r}")
     trees: dict[int, Tree] = {}
@@ -119,15 +107,9 @@ def logit_sql(model: TreeModel, columns: list[str], trees: int | None = None) ->
     return f"CASE WHEN {not_null} THEN {total} END"
 
 
-CASE_MAX_NODES = 256
-
-
 def logit(model: TreeModel, columns: list[str] | None = None) -> Column:
-    """The ensemble logit as a Column: CASE code for small models, NumPy for large."""
-    cols = columns or FEATURES
-    if model.n_nodes <= CASE_MAX_NODES:
-        return F.expr(logit_sql(model, cols))
-    return logit_udf(model)(*[F.col(c) for c in cols])
+    """The ensemble logit as a Column over the feature columns."""
+    return logit_udf(model)(*[F.col(c) for c in columns or FEATURES])
 
 
 class FlatModel:
@@ -161,7 +143,17 @@ class FlatModel:
         self.right = np.array(right + [sentinel], dtype=np.int64)
         self.roots = np.array([positions.get((t.tree_id, 0), sentinel) for t in model.trees],
                               dtype=np.int64)
-        self.max_steps = 256
+        self.max_steps = self._depth()
+
+    def _depth(self) -> int:
+        """Most inner nodes on any path; raises when a path comes back to where it was."""
+        level, depth = np.unique(self.roots), 0
+        while len(level := level[self.feat[level] >= 0]):
+            depth += 1
+            if depth > len(self.val):
+                raise ValueError("a tree has a cycle")
+            level = np.unique(np.concatenate([self.left[level], self.right[level]]))
+        return depth
 
     def tree_values(self, x):
         """(rows, trees) matrix of weight * leaf value; NaN for an invalid path."""
@@ -173,12 +165,8 @@ class FlatModel:
             for _ in range(self.max_steps):
                 f = self.feat[node]
                 inner = f >= 0
-                if not inner.any():
-                    break
                 go_left = x[rows, np.where(inner, f, 0)] <= self.thr[node]
                 node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
-            else:
-                node = np.where(self.feat[node] >= 0, len(self.val) - 1, node)
             out[:, j] = self.val[node]
         return out
 
@@ -216,13 +204,7 @@ def register_sql_function(spark: SparkSession, model: TreeModel,
     """Register ``<name>(f0, ..., f5)`` returning the logit, callable from SQL."""
     name = function_name or sql_function_name(model.name)
     spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
-    if model.n_nodes <= CASE_MAX_NODES:
-        params = ", ".join(f"{c} FLOAT" for c in FEATURES)
-        body = logit_sql(model, FEATURES)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) "
-                  f"RETURNS DOUBLE RETURN {body}")
-    else:
-        spark.udf.register(name, logit_udf(model))
+    spark.udf.register(name, logit_udf(model))
     return name
 
 
