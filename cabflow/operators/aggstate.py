@@ -41,7 +41,12 @@ def build_states(trips: DataFrame, ts: str = "pickup_datetime",
 
 
 def distinct_states(states: DataFrame) -> DataFrame:
-    """Drop replayed copies: one row per (batch_id, hour_of_day, day_of_week)."""
+    """Drop replayed copies: one row per (batch_id, hour_of_day, day_of_week).
+
+    A compacted table counts as one batch, the highest that it folded.
+    """
+    if "batch_id" not in states.columns:
+        states = states.withColumnRenamed("max_batch_id", "batch_id")
     return states.dropDuplicates(STATE_KEY)
 
 

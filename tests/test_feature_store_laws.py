@@ -33,9 +33,9 @@ def test_compaction_laws(spark, scratch_dir, tables):
     cols = aggstate.KEYS + ["tip_sum", "tip_count", "trip_count"]
     assert _rows(aggstate.finalise(aggstate.fold_states(compacted.select(*cols)))) == \
         _rows(aggstate.merge_states(stored))
-    again = fs.compact_state_table(read_current(spark, path).withColumn(
-        "batch_id", F.col("max_batch_id")).select("batch_id", *cols), path)
-    assert _rows(again.select(*cols)) == _rows(compacted.select(*cols))
+    assert _rows(aggstate.merge_states(compacted)) == _rows(aggstate.merge_states(stored))
+    again = fs.compact_state_table(read_current(spark, path), path)
+    assert _rows(again) == _rows(compacted)
     watermark = compacted.first()["max_batch_id"]
 
     later = (stored.where(F.col("batch_id") == watermark)
