@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cabflow.functions import (epoch_seconds, hour_of_day, is_weekend, iso_day_of_week,
                                month_key, round_half_even, safe_ratio, time_range,
                                tip_label, trip_fingerprint)
-from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.windows import Lag, Rolling, ordered_lag, rolling_time_mean, time_windows
 from cabflow.sources.tables import trips, zones
 
@@ -315,7 +314,7 @@ def trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = trips(spark, tables_dir, ["pickup_datetime", "pickup_zone_id", "fare_amount",
                                   "tip_amount"])
     z = zones(spark, tables_dir, ["zone_id", "zone_name", "borough", "zone_type"])
-    joined = t.join(broadcast_if_small(z), t["pickup_zone_id"] == z["zone_id"], "left")
+    joined = t.join(z, t["pickup_zone_id"] == z["zone_id"], "left")
     return joined.select("pickup_datetime", "pickup_zone_id", "fare_amount", "tip_amount",
                          "zone_name", "borough", "zone_type")
 

@@ -10,15 +10,13 @@ statistics skip time ranges.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import month_key, month_keys_between, time_range
 from cabflow.session import new_work_dir
-from cabflow.sources.sinks import split_valid, write_batch
-from cabflow.sources.tables import TRIP_SCHEMA, TRIPS, table_path, trips
+from cabflow.sources.sinks import read_batches, split_valid, write_batch
+from cabflow.sources.tables import TRIP_SCHEMA, trips
 
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
@@ -37,22 +35,21 @@ def write_trip_batch(batch: DataFrame, trips_path: str, quarantine_path: str,
     write_batch(quarantined, quarantine_path, [], batch_col, batch_id)
 
 
-def load_id_for(source: str) -> str:
-    """A load id fixed by the source path, so a rerun of the same load replaces itself."""
-    return "load_" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-
-
 def load_trips(batch: DataFrame, trips_path: str, quarantine_path: str, load_id: str) -> DataFrame:
-    """Validate and append one load batch; return the accepted rows of this load."""
+    """Validate and append one load batch; return the accepted rows of this load.
+
+    The caller names the load: a rerun under the same id replaces the earlier
+    attempt, and new data needs a new id.
+    """
     write_trip_batch(batch, trips_path, quarantine_path, "load_id", load_id)
     spark = batch.sparkSession
-    return (spark.read.parquet(trips_path).where(F.col("load_id") == F.lit(load_id))
+    return (read_batches(spark, trips_path, TRIP_SCHEMA, "month_key int, load_id string").where(F.col("load_id") == F.lit(load_id))
             .select(*TRIP_COLUMNS, "month_key"))
 
 
 def read_trip_table(spark: SparkSession, trips_path: str) -> DataFrame:
     """The loaded trips, declared columns plus month_key."""
-    return spark.read.parquet(trips_path).select(*TRIP_COLUMNS, "month_key")
+    return read_batches(spark, trips_path, TRIP_SCHEMA, "month_key int").select(*TRIP_COLUMNS, "month_key")
 
 
 def read_trips_between(spark: SparkSession, trips_path: str, start: str, end: str,
@@ -63,7 +60,7 @@ def read_trips_between(spark: SparkSession, trips_path: str, start: str, end: st
     month keys of the range are added as a partition filter.
     """
     keys = month_keys_between(start, end)
-    df = spark.read.parquet(trips_path)
+    df = read_batches(spark, trips_path, TRIP_SCHEMA, "month_key int")
     return (df.where(F.col("month_key").isin(keys)
                      & time_range("pickup_datetime", start, end, end_inclusive))
             .select(*TRIP_COLUMNS, "month_key"))
@@ -72,9 +69,8 @@ def read_trips_between(spark: SparkSession, trips_path: str, start: str, end: st
 def trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the trip table as one batch into a fresh month-partitioned trips table."""
     work = new_work_dir(spark, "trip_ingest")
-    source = table_path(tables_dir, TRIPS)
     return load_trips(trips(spark, tables_dir), f"{work}/taxi_trips", f"{work}/quarantine",
-                      load_id_for(source))
+                      "initial_load")
 
 
 TRIP_INGEST_SQL = """

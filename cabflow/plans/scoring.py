@@ -17,8 +17,8 @@ from cabflow.functions import (month_key, round_half_even, sigmoid, time_range,
 from cabflow.operators.trees import FEATURES, TreeModel, load_model, logit, with_model_features
 from cabflow.plans.features import TRIP_ORDER
 from cabflow.session import new_work_dir
-from cabflow.sources.sinks import write_batch
-from cabflow.sources.tables import model_nodes, trips
+from cabflow.sources.sinks import read_batches, write_batch
+from cabflow.sources.tables import PREDICTION_SCHEMA, model_nodes, trips
 
 MODEL_NAME = "tip_classifier"
 SCORING_START = "2015-01-01"
@@ -121,7 +121,7 @@ def write_predictions(predictions: DataFrame, table_path: str, run_id: str) -> N
 
 
 def read_predictions(spark: SparkSession, table_path: str, run_id: str | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path)
+    df = read_batches(spark, table_path, PREDICTION_SCHEMA, "month_key int, run_id string")
     if run_id is not None:
         df = df.where(F.col("run_id") == F.lit(run_id))
     return df.select("trip_id", "pickup_datetime", "tip_probability", "predicted_at")
@@ -173,7 +173,8 @@ def prediction_label_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = batch_scoring(spark, tables_dir)
     t = trips(spark, tables_dir, ["pickup_datetime", "trip_distance", "fare_amount",
                                   "tip_amount"])
-    return join_labels(preds, t)
+    # Only trips inside the scored range can have a prediction.
+    return join_labels(preds, t.where(time_range("pickup_datetime", SCORING_START, SCORING_END)))
 
 
 def calibrate(joined: DataFrame) -> DataFrame:

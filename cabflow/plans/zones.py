@@ -14,7 +14,8 @@ from cabflow.functions import l2_normalize, zone_text
 from cabflow.operators import embed as emb
 from cabflow.operators import vector_search as vs
 from cabflow.session import new_work_dir
-from cabflow.sources.sinks import bind_by_name, read_current, replace_table
+from cabflow.sources.sinks import (bind_by_name, publish_version, read_current, read_version, replace_table,
+                                   write_version)
 from cabflow.sources.tables import ZONE_EMBEDDING_DIM, ZONE_SCHEMA, zones
 
 ANCHOR_NAME_PART = "HIA"
@@ -288,7 +289,8 @@ def load_zones(df: DataFrame, path: str, dim: int = ZONE_EMBEDDING_DIM):
     Rows with a NULL value go to quarantine with reason 'null', rows whose
     embedding is not ``dim`` floats with reason 'length'.  A repeated zone_id
     among accepted rows fails the load before anything is written.
-    Returns (accepted as written, quarantined).
+    Returns (accepted, quarantined), both as written; the quarantine table lies
+    beside the zone table.
     """
     bound = bind_by_name(df, ZONE_SCHEMA)
     any_null = F.lit(False)
@@ -302,7 +304,8 @@ def load_zones(df: DataFrame, path: str, dim: int = ZONE_EMBEDDING_DIM):
     if repeated:
         raise ValueError(f"zone_id {repeated[0]['zone_id']} occurs more than once")
     replace_table(accepted, path, sort_cols=["zone_id"])
-    return read_current(df.sparkSession, path), quarantined
+    replace_table(quarantined, f"{path}_quarantine")
+    return read_current(df.sparkSession, path), read_current(df.sparkSession, f"{path}_quarantine")
 
 
 def zone_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,13 +346,19 @@ def check_vectors(df: DataFrame, vec_col: str = "embedding", tol: float = 1e-6)
 
 def refresh_zone_embeddings(zone_table: DataFrame, path: str, factory=None,
                             dim: int = FALLBACK_DIM) -> bool:
-    """Recompute embeddings from zone text and replace the table only if all pass the checks."""
+    """Recompute embeddings from zone text and replace the table only if all pass the checks.
+
+    The checks read the version as written, so an encoder that gives another
+    vector each time cannot slip an unchecked one in.
+    """
+    spark = zone_table.sparkSession
     fresh = emb.embed(zone_table.select(*ZONE_COLUMNS).withColumn("_text", zone_text()),
                       "_text", "embedding", factory, dim).drop("_text")
-    checks = check_vectors(fresh)
+    version = write_version(fresh, path, sort_cols=["zone_id"])
+    checks = check_vectors(read_version(spark, path, version, fresh.schema))
     if checks["null"] or checks["lengths"] != 1 or checks["bad_norm"]:
         return False
-    replace_table(fresh, path, sort_cols=["zone_id"])
+    publish_version(spark, path, version, fresh.schema)
     return True
 
 

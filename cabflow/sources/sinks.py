@@ -8,14 +8,17 @@
   partitions, so a rerun of a stopped load leaves the batch written once.
 * ``replace_table`` / ``read_current`` give whole-table replacement without
   a transaction log: each replacement is a new ``version=`` folder written
-  next to the old one, and readers take the highest committed version, so a
-  failed replacement leaves the previous version readable.
+  next to the old one, and one row in a small manifest publishes it once it is
+  complete.  A failed or unfinished replacement stays invisible, and an empty
+  table replaces a full one like any other.
 """
 
 from __future__ import annotations
 
+import json
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,41 +83,48 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], batch_col:
         .parquet(path))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, partition_fields: str) -> DataFrame:
+    """A table of batches by its declared schema, so one without any row can be read."""
+    whole = T.StructType(schema.fields + T.StructType.fromDDL(partition_fields).fields)
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in whole.fields])
+    return spark.read.schema(nullable).parquet(path)
+
+
+MANIFEST_SCHEMA = "version long, table_schema string"
+
+
+def _published(spark: SparkSession, path: str):
+    """The newest manifest row of a replaceable table, or None."""
     try:
-        listed = spark.read.parquet(path).select("version").distinct().collect()
-    except Exception as exc:  # no committed version yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return []
+        return (spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+                .orderBy(F.desc("version")).first())
+    except AnalysisException as exc:  # nothing was published yet
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
         raise
-    return sorted(int(r[0]) for r in listed)
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    versions = _versions(spark, path)
-    return versions[-1] if versions else None
+    newest = _published(spark, path)
+    return newest["version"] if newest else None
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{path}/version={version}")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of a replaceable table."""
-    version = current_version(spark, path)
-    if version is None:
+    """The latest published version of a replaceable table."""
+    newest = _published(spark, path)
+    if newest is None:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path}/version={version}")
+    return read_version(spark, path, newest["version"], T.StructType.fromJson(json.loads(newest["table_schema"])))
 
 
-def replace_table(df: DataFrame, path: str, sort_cols: list[str] | None = None,
+def write_version(df: DataFrame, path: str, sort_cols: list[str] | None = None,
                   partition_cols: list[str] | None = None) -> int:
-    """Write ``df`` as the new current version of the table and return its id.
-
-    Validation belongs before this call; if the write itself fails, no new
-    version becomes visible and readers keep the previous one.
-    """
-    spark = df.sparkSession
-    previous = current_version(spark, path)
-    version = int(time.time() * 1000)
-    if previous is not None and version <= previous:
-        version = previous + 1
+    """Write ``df`` as a version that readers do not see yet; returns its id."""
+    version = max(int(time.time() * 1000), (current_version(df.sparkSession, path) or 0) + 1)
     out = df
     if sort_cols:
         out = out.repartitionByRange(*[F.col(c) for c in sort_cols]).sortWithinPartitions(*sort_cols)
@@ -123,3 +133,21 @@ def replace_table(df: DataFrame, path: str, sort_cols: list[str] | None = None,
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(f"{path}/version={version}")
     return version
+
+
+def publish_version(spark: SparkSession, path: str, version: int, schema: T.StructType) -> None:
+    """Make a completely written version the current one."""
+    (spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(schema.json()).alias("table_schema"))
+     .coalesce(1).write.mode("append").parquet(f"{path}/manifest"))
+
+
+def replace_table(df: DataFrame, path: str, sort_cols: list[str] | None = None,
+                  partition_cols: list[str] | None = None) -> int:
+    """Write ``df`` as the new current version of the table and return its id.
+
+    If the write fails, no new version becomes visible and readers keep the
+    previous one.
+    """
+    version = write_version(df, path, sort_cols, partition_cols)
+    publish_version(df.sparkSession, path, version, df.schema)
+    return version
