@@ -63,10 +63,11 @@ class ItemIndex:
         seeds = []
         for k, (_, words) in enumerate(items):
             span = min(SEED_WORDS, len(words))
-            for at in range(len(words) - span + 1):
-                chance = np.prod([shares.get(w, 0.0) for w in words[at:at + span]])
-                if chance <= RARE or len(words) <= SEED_WORDS:
-                    seeds.append((self.pack(self.words[k][at:at + span]), k, at))
+            places = range(len(words) - span + 1)
+            chances = [np.prod([shares.get(w, 0.0) for w in words[at:at + span]]) for at in places]
+            # An item's rarer half always seeds the search, however common its words are.
+            limit = max(RARE, float(np.median(chances)))
+            seeds += [(self.pack(self.words[k][at:at + span]), k, at) for at in places if chances[at] <= limit]
         seeds.sort()
         self.keys = np.array([s[0] for s in seeds], np.int64)
         self.item = np.array([s[1] for s in seeds], np.int64)
