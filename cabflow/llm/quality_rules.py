@@ -180,7 +180,8 @@ def divergence_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("cells"))
                    .select("lang", F.col("cells.share").alias(f"usual_{name}")))
         averages = average if averages is None else averages.join(average, "lang")
-    judged = measured.join(averages, "lang", "left").select(
+    # Stored first, so that Spark sees how small it is and joins without gathering each language in one task.
+    judged = measured.join(materialise(averages, "usual_histograms"), "lang", "left").select(
         "*", jensen_shannon(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
         jensen_shannon(F.col("words"), F.col("usual_words")).alias("word_distance"))
     strays = (((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
