@@ -1,9 +1,9 @@
 """Trip feature jobs: calendar keys, tip ratio and label, rolling tip means,
 previous-trip distance, the model feature table and the training set.
 
-Every job reads the trip table and returns a DataFrame.  Time filters are
-pushed to the Parquet scan; the global windows run per time bucket (see
-``cabflow.operators.windows``).
+Every job reads the trip table and returns a DataFrame.  Spark does not push
+comparisons of zone-free timestamps to Parquet, so time filters run after the
+scan; the global windows run per time bucket (see ``cabflow.operators.windows``).
 """
 
 from __future__ import annotations
