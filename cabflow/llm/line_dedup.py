@@ -24,53 +24,43 @@ def _line_words(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(line, _SPACE, " ")), " ")
 
 
-def _word_key(word: Column) -> Column:
-    return F.xxhash64(word)
+def _bucket(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(2 ** RARITY_BITS - 1)).cast("int")
 
 
-def word_classes(lines: DataFrame) -> bytes:
-    """One byte per word bucket: the logarithm of how often its words occur, from 33 upwards.
+def word_classes(lines: DataFrame) -> list[int]:
+    """For each word bucket, the logarithm of how often its words occur.
 
     Words share ``2 ** RARITY_BITS`` buckets, so the table has a fixed size
     however large the corpus is.  Any order of shingles gives the same
     matches; this one only keeps common shingles out of the prefixes.
     """
     buckets = (lines.select(F.explode(_line_words(F.col("line"))).alias("word"))
-               .groupBy(F.pmod(_word_key(F.col("word")), F.lit(2 ** RARITY_BITS)).cast("int").alias("bucket"))
-               .count())
-    table = bytearray([33] * 2 ** RARITY_BITS)
+               .groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count())
+    table = [0] * 2 ** RARITY_BITS
     for row in buckets.collect():
-        table[row["bucket"]] = 33 + row["count"].bit_length()
-    return bytes(table)
+        table[row["bucket"]] = row["count"].bit_length()
+    return table
 
 
-def shingle_keys(line: Column, classes: bytes) -> Column:
-    """The line's distinct shingles as numbers, rarest first.
+def _with_keys(lines: DataFrame, classes: list[int]) -> DataFrame:
+    """``lines`` with ``keys``, the line's distinct shingles as numbers, rarest first, in place of the text.
 
-    The top six bits hold how common the shingle's rarest word is, the others a
-    hash of the shingle.
+    The top bits of a word's number hold how common it is and the others its
+    hash; a shingle's number takes its top bits from its rarest word.
     """
-    words = F.transform(_line_words(line), _word_key)
-    bucket = lambda key: F.pmod(key, F.lit(2 ** RARITY_BITS)).cast("int")
-    common = lambda key: F.ascii(F.substring(F.lit(bytearray(classes)), bucket(key) + 1, F.lit(1)).cast("string")) - 33
+    table = F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
+    hash_bits = lambda key: F.shiftrightunsigned(key, 7)
+    word = lambda w: F.shiftleft(F.get(table, _bucket(F.xxhash64(w))), 57).bitwiseOR(hash_bits(F.xxhash64(w)))
+    shingle = lambda s: F.array_min(s).bitwiseAND(F.lit(-1 << 57)).bitwiseOR(hash_bits(F.xxhash64(s)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda at: F.slice("words", at, SHINGLE_WORDS))
+    return (lines.withColumn("words", F.transform(_line_words(F.col("line")), word))
+            .withColumn("keys", F.sort_array(F.array_distinct(F.transform(shingles, shingle)))).drop("words", "line"))
 
-    def key(place):
-        part = [F.get(words_of["w"], place + i) for i in range(SHINGLE_WORDS)]
-        rarest = F.least(*[F.get(words_of["c"], place + i) for i in range(SHINGLE_WORDS)])
-        return F.shiftleft(rarest.cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*part), 7))
 
-    words_of = F.col("words")
-    return F.struct(words.alias("w"), F.transform(words, common).alias("c")), F.sort_array(F.array_distinct(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(words_of["w"]) - SHINGLE_WORDS, F.lit(0))), key)))
-
-
-def _with_keys(lines: DataFrame, classes: bytes) -> DataFrame:
-    words, keys = shingle_keys(F.col("line"), classes)
-    return lines.withColumn("words", words).withColumn("keys", keys).drop("words", "line")
-
-
-def lines_like_earlier_ones(lines: DataFrame, classes: bytes, similarity: float = SIMILARITY) -> DataFrame:
-    """(line_id): the lines of ``lines(line_id, first_at, line)`` that match an earlier one.
+def lines_like_earlier_ones(lines: DataFrame, classes: list[int], similarity: float = SIMILARITY) -> DataFrame:
+    """(line_no): the lines of ``lines(line_no, line)`` that match one of a lower number.
 
     One match is enough, so lines are first compared with the earliest line of
     each shingle they share, which settles most members of a large group of
@@ -81,37 +71,33 @@ def lines_like_earlier_ones(lines: DataFrame, classes: bytes, similarity: float
     # prefix instead of a filter, which Spark would push below the shingles and so compute them twice.
     prefix = F.when(F.col("n") * (1 - similarity) >= similarity - 1e-9,
                     F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).otherwise(0).cast("int")
-    postings = (sets.select("line_id", "first_at", "n",
-                            F.posexplode_outer(F.slice("keys", F.lit(1), prefix)).alias("place", "key"))
-                .where("key is not null"))
-    postings = materialise(postings, "line_postings")
-    own = F.struct("first_at", "line_id", "n", "place")
-    firsts = postings.groupBy("key").agg(F.count("*").alias("lines"), F.min(own).alias("first")).where("lines > 1")
-    held = materialise(postings.join(firsts.select("key", "first"), "key"), "shared_postings")
-    keys = materialise(_with_keys(lines.join(held.select("line_id").distinct(), "line_id", "left_semi"), classes)
-                       .select("line_id", "keys"), "line_sets")
-
-    def could_match(a: str, b: str) -> Column:
-        """Length and position filters on two postings of one shingle, the first of the earlier line."""
-        size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("n", "place") for x in (a, b))
+    postings = materialise(sets.select("line_no", "n", F.posexplode(F.slice("keys", F.lit(1), prefix))
+                                       .alias("place", "key")), "line_postings")
+    shared = materialise(postings.groupBy("key").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+                         .where("first < last").select("key", "first"), "shared_shingles")
+    held = materialise(postings.join(shared, "key"), "shared_postings")
+    keys = materialise(_with_keys(lines.join(held.select("line_no").distinct(), "line_no", "left_semi"), classes),
+                       "line_sets")
+
+    def candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """Pairs of postings of one shingle that pass the length and position filters."""
+        size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("n", "place") for x in ("a", "b"))
         least = similarity / (1 + similarity) * (size_a + size_b) - 1e-9
-        return ((F.col(f"{a}.first_at") < F.col(f"{b}.first_at"))
-                & (size_a >= similarity * size_b - 1e-9) & (size_b >= similarity * size_a - 1e-9)
-                & (F.least(size_a - at_a, size_b - at_b) >= least))
+        return (earlier.alias("a").join(later.alias("b"), (F.col("a.key") == F.col("b.key"))
+                                        & (F.col("a.line_no") < F.col("b.line_no"))
+                                        & (size_a >= similarity * size_b - 1e-9) & (size_b >= similarity * size_a - 1e-9)
+                                        & (F.least(size_a - at_a, size_b - at_b) >= least))
+                .select(F.col("b.line_no").alias("line_no"), F.col("a.line_no").alias("earlier")).distinct())
 
     def matching(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("keys", "earlier_keys"))
-        return (pairs.distinct().join(keys, "line_id")
-                .join(keys.select(F.col("line_id").alias("earlier"), F.col("keys").alias("earlier_keys")), "earlier")
+        return (pairs.join(keys, "line_no")
+                .join(keys.select(F.col("line_no").alias("earlier"), F.col("keys").alias("earlier_keys")), "earlier")
                 .where(both >= similarity * (F.size("keys") + F.size("earlier_keys") - both) - 1e-9)
-                .select("line_id").distinct())
+                .select("line_no").distinct())
 
-    settled = materialise(matching(held.alias("b").where(could_match("first", "b"))
-                                   .select("line_id", F.col("first.line_id").alias("earlier"))), "settled_lines")
-    still_open = held.join(settled, "line_id", "left_anti")
-    others = (held.alias("a").join(still_open.alias("b"), (F.col("a.key") == F.col("b.key")) & could_match("a", "b"))
-              .select(F.col("b.line_id").alias("line_id"), F.col("a.line_id").alias("earlier")))
-    return settled.unionByName(matching(others))
+    settled = materialise(matching(candidates(held.where("line_no = first"), held)), "settled_lines")
+    return settled.unionByName(matching(candidates(held, held.join(settled, "line_no", "left_anti"))))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -125,18 +111,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     lines = docs.select(column(id_col).alias("id"), F.posexplode(F.split(F.coalesce(column(text_col), F.lit("")), "\n"))
                         .alias("place", "line"))
-    worded = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    worded = F.col("line").rlike(r"[^\x20\x09-\x0D]")
     line_id = F.struct(F.xxhash64(F.lit(1), "line").alias("h"), F.xxhash64(F.lit(2), "line").alias("k"))
-    marks = materialise(lines.select("id", "place", F.when(F.col("line").rlike(r"[^\x20\x09-\x0D]"), line_id)
-                                     .alias("line_id")), "line_marks")
     at = F.struct("id", "place")
-    firsts = materialise(marks.where("line_id is not null").groupBy("line_id").agg(F.min(at).alias("first_at")),
-                         "distinct_lines")
-    classes = word_classes(worded)
-    once = (worded.withColumn("line_id", line_id).withColumn("at", at)
-            .join(firsts, "line_id").where(F.col("at") == F.col("first_at")).select("line_id", "first_at", "line"))
-    later = materialise(lines_like_earlier_ones(once, classes, similarity), "later_lines")
-    judged = (marks.join(firsts, "line_id", "left").join(later.withColumn("like", F.lit(True)), "line_id", "left")
+    marks = materialise(lines.select("id", "place", F.when(worded, line_id).alias("line_id")), "line_marks")
+    # Numbered in corpus order, so that later steps carry and compare one number for a line.
+    firsts = materialise(marks.where("line_id is not null").groupBy("line_id").agg(F.min(at).alias("at"))
+                         .orderBy("at").withColumn("line_no", F.monotonically_increasing_id()), "distinct_lines")
+    once = materialise(lines.where(worded).withColumn("at", at).join(firsts.select("at", "line_no"), "at")
+                       .select("line_no", "line"), "first_lines")
+    later = lines_like_earlier_ones(once, word_classes(once), similarity)
+    judged_lines = materialise(firsts.join(later.withColumn("like", F.lit(True)), "line_no", "left")
+                               .select("line_id", F.col("at").alias("first_at"), "like"), "judged_lines")
+    judged = (marks.join(judged_lines, "line_id", "left")
               .withColumn("repeats", F.col("like").isNotNull() | (at != F.col("first_at"))))
     return (judged.groupBy("id").agg(F.count_distinct("place").alias("n_lines"),
                                      F.sort_array(F.collect_set(F.when(F.col("repeats"), F.col("place")))).alias("removed"))
