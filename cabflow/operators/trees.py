@@ -108,8 +108,12 @@ def logit_sql(model: TreeModel, columns: list[str], trees: int | None = None) ->
 
 
 def logit(model: TreeModel, columns: list[str] | None = None) -> Column:
-    """The ensemble logit as a Column over the feature columns."""
-    return logit_udf(model)(*[F.col(c) for c in columns or FEATURES])
+    """The ensemble logit as a Column over the feature columns.
+
+    Declared non-deterministic, which keeps Spark from copying the call into
+    each filter and expression that uses its result: the model runs once a row.
+    """
+    return logit_udf(model).asNondeterministic()(*[F.col(c) for c in columns or FEATURES])
 
 
 class FlatModel:

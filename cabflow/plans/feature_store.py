@@ -7,10 +7,10 @@ table, and compact the state table in place (as a new version).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions import round_half_even
+from cabflow.functions import hour_of_day, iso_day_of_week, round_half_even
 from cabflow.operators import aggstate
 from cabflow.session import new_work_dir
 from cabflow.sources.sinks import read_current, replace_table
@@ -128,3 +128,48 @@ def finalised_after_compaction(spark: SparkSession, compacted_path: str,
     live = read_feature_states(spark, compacted_path, later_states)
     return aggstate.finalise(aggstate.fold_states(live)).orderBy("hour_of_day", "day_of_week")
 
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with the mean tip and trip count its hour and weekday had before its day.
+
+    Earlier trips are folded to one row per hour and day, so the running
+    totals cover days and not trips.
+    """
+    keys = ["hour_of_day", "day_of_week"]
+    t = (trips(spark, tables_dir, ["pickup_datetime", "fare_amount", "tip_amount"])
+         .withColumn("hour_of_day", hour_of_day("pickup_datetime").cast("int"))
+         .withColumn("day_of_week", iso_day_of_week("pickup_datetime").cast("int"))
+         .withColumn("day", F.col("pickup_datetime").cast("date")))
+    days = t.groupBy(*keys, "day").agg(F.sum(F.col("tip_amount").cast("double")).alias("tip_sum"),
+                                       F.count("tip_amount").alias("tip_count"), F.count("*").alias("trip_count"))
+    stored = (aggstate.distinct_states(states(spark, tables_dir)).groupBy(*[F.col(k).cast("int").alias(k) for k in keys])
+              .agg(*[F.sum(c).alias(f"stored_{c}") for c in ("tip_sum", "tip_count", "trip_count")]))
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0)) + F.coalesce(F.col(f"stored_{c}"), F.lit(0))
+    history = days.join(stored, keys, "left").select(
+        *keys, "day", F.try_divide(total("tip_sum"), total("tip_count")).cast("double").alias("avg_tip_before"),
+        total("trip_count").cast("long").alias("trip_count_before"))
+    return t.join(history, [*keys, "day"]).select("pickup_datetime", "fare_amount", "tip_amount", *keys,
+                                                  "avg_tip_before", "trip_count_before")
+
+
+POINT_IN_TIME_FEATURES_SQL = """
+WITH t AS (
+  SELECT pickup_datetime, fare_amount, tip_amount, CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day,
+         CAST(isodow(pickup_datetime) AS INTEGER) AS day_of_week, CAST(pickup_datetime AS DATE) AS day
+  FROM taxi_trips),
+s AS (
+  SELECT hour_of_day, day_of_week, DATE '0001-01-01' AS day, tip_sum, tip_count, trip_count
+  FROM (SELECT DISTINCT * FROM tip_feature_states)
+  UNION ALL
+  SELECT hour_of_day, day_of_week, day, CAST(tip_amount AS DOUBLE), CASE WHEN tip_amount IS NULL THEN 0 ELSE 1 END, 1
+  FROM t),
+h AS (
+  SELECT d.hour_of_day, d.day_of_week, d.day, sum(s.tip_sum) AS tips, sum(s.tip_count) AS n, sum(s.trip_count) AS trips
+  FROM (SELECT DISTINCT hour_of_day, day_of_week, day FROM t) d
+  LEFT JOIN s ON s.hour_of_day = d.hour_of_day AND s.day_of_week = d.day_of_week AND s.day < d.day
+  GROUP BY ALL)
+SELECT pickup_datetime, fare_amount, tip_amount, hour_of_day, day_of_week,
+       tips / nullif(n, 0) AS avg_tip_before, CAST(coalesce(trips, 0) AS BIGINT) AS trip_count_before
+FROM t JOIN h USING (hour_of_day, day_of_week, day)
+"""

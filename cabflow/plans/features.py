@@ -2,8 +2,9 @@
 previous-trip distance, the model feature table and the training set.
 
 Every job reads the trip table and returns a DataFrame.  Spark does not push
-comparisons of zone-free timestamps to Parquet, so time filters run after the
-scan; the global windows run per time bucket (see ``cabflow.operators.windows``).
+comparisons of zone-free timestamps to Parquet, so time filters skip whole months
+where the table is partitioned by month; the global windows run per time bucket
+(see ``cabflow.operators.windows``).
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import (epoch_seconds, hour_of_day, is_weekend, iso_day_of_week,
-                               month_key, round_half_even, safe_ratio, time_range,
+                               month_key, ntz_literal, round_half_even, safe_ratio,
                                tip_label, trip_fingerprint)
 from cabflow.operators.windows import Lag, Rolling, ordered_lag, rolling_time_mean, time_windows
-from cabflow.sources.tables import trips, zones
+from cabflow.operators.metrics import ks_distance
+from cabflow.sources.tables import trips, trips_between, zones
 
 TRIP_ORDER = ["pickup_datetime", "trip_distance", "fare_amount", "tip_amount",
               "passenger_count"]
@@ -53,9 +55,8 @@ FROM taxi_trips
 
 def time_features(spark: SparkSession, tables_dir: str, start: str = "2015-01-01") -> DataFrame:
     """Calendar, tip-ratio and label features of every positive-fare trip from ``start``."""
-    t = (trips(spark, tables_dir,
-               ["pickup_datetime", "trip_distance", "fare_amount", "tip_amount"])
-         .where(time_range("pickup_datetime", start=start) & (F.col("fare_amount") > 0)))
+    t = trips_between(spark, tables_dir, ["pickup_datetime", "trip_distance", "fare_amount", "tip_amount"],
+                      start).where(F.col("fare_amount") > 0)
     ratio = safe_ratio("tip_amount", "fare_amount")
     return with_calendar(t).select(
         "pickup_datetime", "hour_of_day", "day_of_week", "is_weekend",
@@ -87,8 +88,7 @@ def rolling_tip_features(spark: SparkSession, tables_dir: str,
     Only the rows in the range feed the window.  Tips are rounded before the
     mean, and the mean is taken in exact cents.
     """
-    t = (trips(spark, tables_dir, ["pickup_datetime", "fare_amount", "tip_amount"])
-         .where(time_range("pickup_datetime", start=start, end=end))
+    t = (trips_between(spark, tables_dir, ["pickup_datetime", "fare_amount", "tip_amount"], start, end)
          .withColumn("tip_amount", round_half_even("tip_amount", 2)))
     out = rolling_time_mean(t, "pickup_datetime", "tip_amount", "rolling_avg_tip_3h",
                             width_seconds=ROLLING_WIDTH_SECONDS, scale=100.0)
@@ -162,8 +162,7 @@ def _previous_distance(df: DataFrame, order_cols: list[str]) -> DataFrame:
 def previous_trip_features(spark: SparkSession, tables_dir: str,
                            start: str = "2015-01-01", end: str = "2015-01-02") -> DataFrame:
     """Previous trip's distance, in trip order, for trips picked up in [start, end)."""
-    t = (trips(spark, tables_dir, TRIP_ORDER)
-         .where(time_range("pickup_datetime", start=start, end=end, end_inclusive=False)))
+    t = trips_between(spark, tables_dir, TRIP_ORDER, start, end, end_inclusive=False)
     return _previous_distance(t, TRIP_ORDER).select(
         "pickup_datetime", "trip_distance", "prev_trip_distance")
 
@@ -212,7 +211,7 @@ def feature_table(spark: SparkSession, tables_dir: str, start: str = "2015-01-01
     Trips picked up in [start, end] (a date end keeps its first second) whose
     rounded fare is positive feed both windows; no row cap.
     """
-    t = trips(spark, tables_dir, TRIP_ORDER).where(time_range("pickup_datetime", start, end))
+    t = trips_between(spark, tables_dir, TRIP_ORDER, start, end)
     t = rounded_trips(t).where(F.col("fare_amount") > 0)
     t = time_windows(
         t, "pickup_datetime",
@@ -260,10 +259,7 @@ def training_set(spark: SparkSession, tables_dir: str, start: str = "2015-01-01"
     Pickups in [start, end], a date end keeping its first second.  Columns in
     model order, then ``target``.
     """
-    t = (trips(spark, tables_dir,
-               ["pickup_datetime", "trip_distance", "passenger_count", "fare_amount",
-                "tip_amount"])
-         .where(time_range("pickup_datetime", start, end)))
+    t = trips_between(spark, tables_dir, TRIP_ORDER, start, end)
     t = rounded_trips(t).where((F.col("fare_amount") > 0) & (F.col("fare_amount") < max_fare))
     return with_calendar(t).select(
         "hour_of_day", "day_of_week", "is_weekend", "trip_distance",
@@ -330,3 +326,48 @@ def trip_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip with its 64-bit fingerprint of (pickup, distance, fare)."""
     t = trips(spark, tables_dir, ["pickup_datetime", "trip_distance", "fare_amount"])
     return t.withColumn("trip_id", trip_fingerprint())
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, start: str = "2015-01-01", split: str = "2015-05-01",
+                  end: str = "2015-06-30", max_fare: float = 200.0) -> DataFrame:
+    """How far each model feature of trips after ``split`` strays from that of the training trips.
+
+    The measure is the Kolmogorov-Smirnov distance of the stored, unrounded
+    values: 0 for equal distributions, 1 for ranges that do not overlap.
+    """
+    fare = round_half_even("fare_amount", 2)
+    t = with_calendar(trips_between(spark, tables_dir, TRIP_ORDER, start, end).where((fare > 0) & (fare < max_fare)))
+    values = (t.withColumn("later", F.col("pickup_datetime") > ntz_literal(split))
+              .select("later", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                                                   for c in FEATURE_NAMES])).alias("f"))
+              .select("later", "f.feature", "f.value"))
+    names = spark.createDataFrame([(c,) for c in FEATURE_NAMES], "feature string")
+    return (names.join(ks_distance(values, "feature", "value", "later"), "feature", "left")
+            .select("feature", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("train_rows", "later_rows")],
+                    "ks_distance"))
+
+
+FEATURE_DRIFT_SQL = """
+WITH t AS (
+  SELECT *, pickup_datetime > TIMESTAMP '2015-05-01 00:00:00' AS later
+  FROM taxi_trips
+  WHERE pickup_datetime BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2015-06-30 00:00:00'
+    AND round_even(CAST(fare_amount AS DOUBLE) * 100, 0) / 100 > 0
+    AND round_even(CAST(fare_amount AS DOUBLE) * 100, 0) / 100 < 200),
+v AS (
+  SELECT 'hour_of_day' AS feature, CAST(hour(pickup_datetime) AS DOUBLE) AS x, later FROM t
+  UNION ALL SELECT 'day_of_week', isodow(pickup_datetime), later FROM t
+  UNION ALL SELECT 'is_weekend', CASE WHEN isodow(pickup_datetime) IN (6, 7) THEN 1 ELSE 0 END, later FROM t
+  UNION ALL SELECT 'trip_distance', trip_distance, later FROM t
+  UNION ALL SELECT 'passenger_count', passenger_count, later FROM t
+  UNION ALL SELECT 'fare_amount', fare_amount, later FROM t),
+c AS (
+  SELECT feature, x,
+         sum(count(*) FILTER (WHERE NOT later)) OVER (PARTITION BY feature ORDER BY x) AS a,
+         sum(count(*) FILTER (WHERE later)) OVER (PARTITION BY feature ORDER BY x) AS b
+  FROM v WHERE x IS NOT NULL GROUP BY feature, x)
+SELECT feature, CAST(max(a) AS BIGINT) AS train_rows, CAST(max(b) AS BIGINT) AS later_rows, max(gap) AS ks_distance
+FROM (SELECT *, abs(a / nullif(max(a) OVER (PARTITION BY feature), 0)
+                    - b / nullif(max(b) OVER (PARTITION BY feature), 0)) AS gap FROM c)
+GROUP BY feature
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions import month_key, month_keys_between, time_range
 from cabflow.session import new_work_dir
-from cabflow.sources.sinks import read_batches, split_valid, write_batch
+from cabflow.sources.sinks import read_batches, read_current, replace_table, split_valid, stored, write_batch
 from cabflow.sources.tables import TRIP_SCHEMA, trips
 
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
@@ -82,3 +82,28 @@ WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
   AND fare_amount IS NOT NULL AND tip_amount IS NOT NULL AND total_amount IS NOT NULL
   AND pickup_zone_id IS NOT NULL AND dropoff_zone_id IS NOT NULL
 """
+
+
+def remove_replayed_trips(rows: DataFrame, trips_path: str) -> DataFrame:
+    """Replace the trips table by ``rows`` with each distinct row once; return the new table.
+
+    Rows are copies when all columns are equal, NULL included.  The number of
+    rows removed per pickup month is kept beside the table, in ``<path>_removed``.
+    A run that fails leaves the old table current.
+    """
+    spark = rows.sparkSession
+    counted = stored(rows.groupBy(*TRIP_COLUMNS).agg((F.count("*") - 1).alias("removed"))
+                     .withColumn("month_key", month_key("pickup_datetime")), "distinct_trips")
+    removed = counted.groupBy("month_key").agg(F.sum("removed").alias("removed"))
+    replace_table(removed, f"{trips_path}_removed")
+    replace_table(counted.select(*TRIP_COLUMNS, "month_key"), trips_path,
+                  sort_cols=["month_key", "pickup_datetime"], partition_cols=["month_key"])
+    return read_current(spark, trips_path).select(*TRIP_COLUMNS)
+
+
+def trip_replay_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips without the copies that replayed load batches left."""
+    return remove_replayed_trips(trips(spark, tables_dir), f"{new_work_dir(spark, 'replay_cleanup')}/taxi_trips")
+
+
+TRIP_REPLAY_CLEANUP_SQL = "SELECT DISTINCT * FROM taxi_trips"

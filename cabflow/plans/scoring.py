@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions import (month_key, round_half_even, sigmoid, time_range, tip_label,
+from cabflow.functions import (month_key, round_half_even, sigmoid, tip_label,
                                trip_fingerprint)
 from cabflow.operators.trees import FEATURES, TreeModel, load_model, logit, with_model_features
 from cabflow.plans.features import TRIP_ORDER
 from cabflow.session import new_work_dir
 from cabflow.sources.sinks import read_batches, write_batch
-from cabflow.sources.tables import PREDICTION_SCHEMA, model_nodes, trips
+from cabflow.sources.tables import PREDICTION_SCHEMA, model_nodes, trips, trips_between
 
 MODEL_NAME = "tip_classifier"
 SCORING_START = "2015-01-01"
@@ -82,8 +82,7 @@ def _trip_order():
 
 def score_one_trip(spark: SparkSession, tables_dir: str, start: str = "2015-01-15") -> DataFrame:
     """The first positive-fare trip from ``start`` in trip order, scored."""
-    t = (trips(spark, tables_dir, TRIP_ORDER)
-         .where(time_range("pickup_datetime", start=start) & (F.col("fare_amount") > 0)))
+    t = trips_between(spark, tables_dir, TRIP_ORDER, start).where(F.col("fare_amount") > 0)
     first = t.orderBy(*_trip_order()).limit(1)
     return _display(score_trips(first, tip_model(spark, tables_dir)))
 
@@ -91,8 +90,7 @@ def score_one_trip(spark: SparkSession, tables_dir: str, start: str = "2015-01-1
 def top_scored_trips(spark: SparkSession, tables_dir: str, start: str = "2015-01-15",
                      end: str = "2015-01-16", k: int = 10) -> DataFrame:
     """The ``k`` positive-fare trips in [start, end] with the highest rounded probability."""
-    t = (trips(spark, tables_dir, TRIP_ORDER)
-         .where(time_range("pickup_datetime", start, end) & (F.col("fare_amount") > 0)))
+    t = trips_between(spark, tables_dir, TRIP_ORDER, start, end).where(F.col("fare_amount") > 0)
     keyed = (score_trips(t, tip_model(spark, tables_dir))
              .where(F.col("tip_probability").isNotNull())
              .withColumn("_p3", round_half_even("tip_probability", 3)))
@@ -102,10 +100,14 @@ def top_scored_trips(spark: SparkSession, tables_dir: str, start: str = "2015-01
 
 def prediction_rows(spark: SparkSession, tables_dir: str, model: TreeModel,
                     start: str = SCORING_START, end: str = SCORING_END) -> DataFrame:
-    """Predictions of positive-fare trips in [start, end]: key, time, rounded float probability."""
-    t = (trips(spark, tables_dir, ["pickup_datetime", "trip_distance", "passenger_count",
-                                   "fare_amount"])
-         .where(time_range("pickup_datetime", start, end) & (F.col("fare_amount") > 0)))
+    """Predictions of positive-fare trips in [start, end]: key, time, rounded float probability.
+
+    Trips are put in the table's range partitions before they are scored:
+    Spark samples rows to find the ranges, and would score those twice.
+    """
+    t = (trips_between(spark, tables_dir, ["pickup_datetime", "trip_distance", "passenger_count", "fare_amount"],
+                       start, end).where(F.col("fare_amount") > 0)
+         .repartitionByRange("pickup_datetime", trip_fingerprint()))
     scored = score_trips(t, model)
     return scored.select(
         trip_fingerprint().alias("trip_id"), "pickup_datetime",
@@ -114,10 +116,10 @@ def prediction_rows(spark: SparkSession, tables_dir: str, model: TreeModel,
 
 
 def write_predictions(predictions: DataFrame, table_path: str, run_id: str) -> None:
-    """Append predictions under ``run_id``, partitioned by month, sorted by time and key."""
+    """Append range-partitioned predictions under ``run_id``, by month, sorted by time and key."""
     write_batch(predictions.withColumn("month_key", month_key("pickup_datetime")),
                 table_path, ["month_key"], "run_id", run_id,
-                sort_cols=["pickup_datetime", "trip_id"])
+                sort_cols=["pickup_datetime", "trip_id"], repartition=False)
 
 
 def read_predictions(spark: SparkSession, table_path: str, run_id: str | None = None) -> DataFrame:
@@ -171,10 +173,10 @@ def join_labels(preds: DataFrame, trip_rows: DataFrame) -> DataFrame:
 
 def prediction_label_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = batch_scoring(spark, tables_dir)
-    t = trips(spark, tables_dir, ["pickup_datetime", "trip_distance", "fare_amount",
-                                  "tip_amount"])
     # Only trips inside the scored range can have a prediction.
-    return join_labels(preds, t.where(time_range("pickup_datetime", SCORING_START, SCORING_END)))
+    return join_labels(preds, trips_between(
+        spark, tables_dir, ["pickup_datetime", "trip_distance", "fare_amount", "tip_amount"],
+        SCORING_START, SCORING_END))
 
 
 def calibrate(joined: DataFrame) -> DataFrame:
@@ -191,6 +193,20 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibrate(prediction_label_join(spark, tables_dir))
 
 
+def daily_drift(joined: DataFrame) -> DataFrame:
+    """Mean predicted probability and actual positive rate per pickup day; unscored rows are left out."""
+    return (joined.where(F.col("tip_probability").isNotNull())
+            .groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.avg(F.col("tip_probability").cast("double")).alias("avg_probability"),
+                 F.avg(F.col("actual").cast("double")).alias("actual_positive_rate")))
+
+
+def scoring_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored predictions drift away from what happened, day by day."""
+    return daily_drift(prediction_label_join(spark, tables_dir))
+
+
 def duck_scored(input_sql: str, model: str = MODEL_NAME, feature_sql: str | None = None) -> str:
     """DuckDB CTEs ending in ``scored``: the input rows with logit and probability.
 
@@ -301,3 +317,9 @@ SELECT round_even(CAST(tip_probability AS DOUBLE) * 10, 0) / 10 AS prob_bucket,
        count(*) AS trips,
        round_even(avg(CAST(actual AS DOUBLE)) * 1000, 0) / 1000 AS actual_positive_rate
 FROM joined GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+SCORING_DRIFT_SQL = _PREDICTIONS_SQL + _JOINED_SQL + """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+       avg(CAST(tip_probability AS DOUBLE)) AS avg_probability,
+       avg(CAST(actual AS DOUBLE)) AS actual_positive_rate
+FROM joined WHERE tip_probability IS NOT NULL GROUP BY 1"""

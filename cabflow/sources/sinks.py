@@ -23,6 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint folder and read back, so that it is computed once."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
@@ -65,18 +74,20 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_batch(df: DataFrame, path: str, partition_cols: list[str], batch_col: str,
-                batch_id, sort_cols: list[str] | None = None) -> None:
+                batch_id, sort_cols: list[str] | None = None, repartition: bool = True) -> None:
     """Append one batch to a partitioned table, replacing only its own partitions.
 
     The table is partitioned by ``partition_cols`` and then by ``batch_col``.
     Rows are range-partitioned on the partition and sort keys before the
     write, so each task writes a contiguous, sorted run of one partition and a
-    large month never lands on a single task.
+    large month never lands on a single task.  ``repartition=False`` is for
+    rows that already lie in such ranges.
     """
     keys = list(partition_cols) + list(sort_cols or [])
     out = df.withColumn(batch_col, F.lit(batch_id))
     if keys:
-        out = out.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+        ranged = out.repartitionByRange(*[F.col(k) for k in keys]) if repartition else out
+        out = ranged.sortWithinPartitions(*keys)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols, batch_col)

@@ -8,8 +8,11 @@ as a pruned read schema and pushed filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.functions.calendar import time_range
+
 TRIPS = "taxi_trips"
 ZONES = "taxi_zones"
 STATES = "tip_feature_states"
@@ -89,6 +92,25 @@ def trips(spark: SparkSession, tables_dir: str, columns: list[str] | None = None
     return read_table(spark, tables_dir, TRIPS, columns)
 
 
+def trips_between(spark: SparkSession, tables_dir: str, columns: list[str], start: str | None = None,
+                  end: str | None = None, end_inclusive: bool = True) -> DataFrame:
+    """Trips picked up in a time range.
+
+    Parquet cannot skip data by a zone-free timestamp.  Where the table is
+    partitioned by ``month_key``, the range's months are filtered as well, so
+    the folders of all others are never read.
+    """
+    df = read_table(spark, tables_dir, TRIPS)
+    wanted = time_range("pickup_datetime", start, end, end_inclusive)
+    if "month_key" in df.columns:
+        month = lambda day: F.lit(int(day[0:4]) * 100 + int(day[5:7]))
+        if start is not None:
+            wanted = wanted & (F.col("month_key") >= month(start))
+        if end is not None:
+            wanted = wanted & (F.col("month_key") <= month(end))
+    return df.where(wanted).select(*columns)
+
+
 def zones(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, tables_dir, ZONES, columns)
 
