@@ -140,8 +140,8 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, counts: np.ndarray, id_c
     Candidates are words whose share of toxic rows is clearly larger than
     their share of clean ones.  A logistic regression over their presence,
     with no weight under zero, then settles how much each says.  Both classes
-    count equally, however few toxic rows there are.  Without labels of both
-    classes nothing is toxic.
+    count equally, however few toxic rows there are.  Without labelled
+    documents of both classes nothing is toxic.
     """
     known = labels.where(column(label_col).isin(0, 1)).select(
         column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
@@ -170,6 +170,8 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, counts: np.ndarray, id_c
             .join(candidates.select("word", F.lit(1).alias("marks")), "word", "left")
             .groupBy("id", "label").agg(F.sort_array(F.collect_set(F.when(F.col("marks") == 1, F.col("word")))))
             .orderBy("id", "label").collect())
+    if len({r[1] for r in held}) < 2:
+        return {}, -4.0
     return fit_presence([r[2] for r in held], np.array([r[1] for r in held]),
                         np.array([0.5 / clean, 0.5 / toxic]))
 
