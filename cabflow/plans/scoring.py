@@ -123,6 +123,7 @@ def write_predictions(predictions: DataFrame, table_path: str, run_id: str) -> N
 
 
 def read_predictions(spark: SparkSession, table_path: str, run_id: str | None = None) -> DataFrame:
+    """Rows as one run, or all runs, wrote them."""
     df = read_batches(spark, table_path, PREDICTION_SCHEMA, "month_key int, run_id string")
     if run_id is not None:
         df = df.where(F.col("run_id") == F.lit(run_id))

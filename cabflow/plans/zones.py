@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import l2_normalize, zone_text
 from cabflow.operators import embed as emb
 from cabflow.operators import vector_search as vs
+from cabflow.plans.zone_index import index_entries, load_index, save_index, search_index
 from cabflow.session import new_work_dir
 from cabflow.sources.sinks import (bind_by_name, publish_version, read_current, read_version, replace_table,
                                    write_version)
@@ -174,37 +175,6 @@ SELECT zone_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
 """
 
 
-def save_index(index: vs.IvfIndex, path: str) -> None:
-    """Store the index: members partitioned by cell, and the centroids beside them."""
-    spark = index.members.sparkSession
-    members = index.members.select(
-        F.col("id").cast("int").alias("zone_id"), "cell_id",
-        F.col("raw").alias("embedding"), F.col("distance").alias("distance_to_centroid"))
-    members.repartition("cell_id").write.mode("errorifexists").partitionBy("cell_id") \
-        .parquet(f"{path}/members")
-    rows = [(int(i), [float(x) for x in c]) for i, c in enumerate(index.centroids)]
-    spark.createDataFrame(rows, "cell_id int, centroid array<double>") \
-        .write.mode("errorifexists").parquet(f"{path}/centroids")
-
-
-def load_index(spark: SparkSession, path: str) -> vs.IvfIndex:
-    """Read a stored index back; members keep their cell partitioning for pruning."""
-    import numpy as np
-
-    cents = sorted(spark.read.parquet(f"{path}/centroids").collect(), key=lambda r: r[0])
-    centroids = np.array([r["centroid"] for r in cents], dtype=np.float64)
-    stored = spark.read.parquet(f"{path}/members")
-    members = stored.select(
-        F.col("zone_id").alias("id"),
-        vs.scale_elements("embedding", vs.l2_norm("embedding")).alias("vec"),
-        F.col("embedding").alias("raw"), "cell_id",
-        F.acos(F.lit(1.0) - F.col("distance_to_centroid")).alias("angle"))
-    stats = stored.groupBy("cell_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.acos(F.lit(1.0) - F.col("distance_to_centroid"))).alias("radius")).toPandas()
-    return vs.IvfIndex(centroids, members, stats)
-
-
 def build_zone_index(spark: SparkSession, tables_dir: str, path: str, cells: int = 16,
                      centroids=None) -> vs.IvfIndex:
     index = vs.build_ivf(zone_unit_vectors(spark, tables_dir), cells, centroids=centroids)
@@ -216,41 +186,25 @@ def ann_index_build(spark: SparkSession, tables_dir: str, cells: int = 16) -> Da
     """Inverted-file cosine index over zone embeddings: each zone's cell and centroid."""
     path = new_work_dir(spark, "zone_index")
     build_zone_index(spark, tables_dir, path, cells)
-    members = spark.read.parquet(f"{path}/members")
-    cents = spark.read.parquet(f"{path}/centroids")
-    return members.join(F.broadcast(cents), "cell_id").select(
-        "zone_id", "cell_id", F.col("centroid").cast("array<float>").alias("centroid"),
-        "distance_to_centroid")
-
-
-def nearest_cells(centroids, vec, nprobe: int) -> list[int]:
-    """The ``nprobe`` cells whose centroids are nearest to one query, ties by cell id."""
-    import numpy as np
-
-    q = np.asarray(vec, dtype=np.float64)
-    q = q / np.linalg.norm(q)
-    ang = np.arccos(np.clip(centroids @ q, -1.0, 1.0))
-    return [int(i) for i in np.lexsort((np.arange(len(ang)), ang))[:nprobe]]
+    return index_entries(spark, path)
 
 
 def ann_search(spark: SparkSession, tables_dir: str, radius: float = 0.5, k: int = 5,
-               nprobe: int = 2, cells: int = 16) -> DataFrame:
+               nprobe: int = 2, cells: int = 16, index_path: str | None = None) -> DataFrame:
     """Approximate top-k within ``radius`` of the airport, scanning ``nprobe`` index cells.
 
-    Only the probed cells' partitions of the stored index are read; the
+    ``index_path`` names a stored index to search; without one the zones are
+    indexed first.  Only the probed cells' partitions are read, and the
     candidates are ranked by their exact distance.
     """
     z = zones(spark, tables_dir)
     _, vec = vs.anchor(z, ANCHOR_NAME_PART)
-    path = new_work_dir(spark, "zone_index")
-    index = build_zone_index(spark, tables_dir, path, cells)
     if vec is None or len(vec) != ZONE_EMBEDDING_DIM or not any(vec):
         return z.limit(0).select(*ZONE_COLUMNS, F.lit(None).cast("double").alias("distance"))
-    probes = nearest_cells(index.centroids, vec, nprobe)
-    members = spark.read.parquet(f"{path}/members").where(F.col("cell_id").isin(probes))
-    near = (members.withColumn("distance", vs.anchor_distance("embedding", vec))
-            .where(F.col("distance") < F.lit(radius)))
-    top = vs.top_k(near, "distance", k, "zone_id").select("zone_id", "distance")
+    if index_path is None:
+        index_path = new_work_dir(spark, "zone_index")
+        build_zone_index(spark, tables_dir, index_path, cells)
+    top = search_index(spark, index_path, vec, radius, k, nprobe)
     return (z.select(*ZONE_COLUMNS).join(F.broadcast(top), "zone_id")
             .orderBy("distance", "zone_id").select(*ZONE_COLUMNS, "distance"))
 
@@ -333,6 +287,19 @@ def embed_text(spark: SparkSession, tables_dir: str, factory=None,
                                                                       "embedding")
 
 
+def zone_text_search(spark: SparkSession, tables_dir: str, description: str = "airport zone in Central",
+                     k: int = 5, factory=None, dim: int = ZONE_EMBEDDING_DIM) -> DataFrame:
+    """The ``k`` zones whose text best matches a description typed by a user.
+
+    The description goes through the encoder that embeds the zones' texts.
+    One without any known token matches nothing.
+    """
+    encoder = (factory or emb.hashing_factory(dim))()
+    wanted = [float(x) for x in encoder([description])[0]]
+    found = embed_text(spark, tables_dir, factory, dim).withColumn("distance", vs.anchor_distance("embedding", wanted))
+    return vs.top_k(found, "distance", k, "zone_id").select("zone_id", "text", "distance")
+
+
 def check_vectors(df: DataFrame, vec_col: str = "embedding", tol: float = 1e-6) -> dict:
     """Length, norm and NULL checks of fresh embeddings, as counts of failing rows."""
     norm = F.sqrt(F.aggregate(vec_col, F.lit(0.0),

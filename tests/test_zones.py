@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cabflow.operators import vector_search as vs
+from cabflow.plans import zone_index
 from cabflow.plans import zones as zn
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir, duck
@@ -118,3 +121,40 @@ def test_index_cell_is_nearest_centroid(spark, tables):
         best = int(np.argmax(cos))
         assert cos[best] - cos[r["cell_id"]] < 1e-6
         assert abs(r["distance_to_centroid"] - (1 - cos[r["cell_id"]])) < 1e-5
+
+
+def test_neighbors_in_small_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vs, "BLOCK_ROWS", 10)
+    d = data_dir("sf0.001")
+    assert_matches_sql(zn.zone_neighbors_all(spark, d), duck(d), zn.ZONE_NEIGHBORS_ALL_SQL)
+
+
+def test_updated_index_follows_the_table(spark, scratch_dir):
+    d, path = data_dir("sf0.001"), f"{scratch_dir}/updated_index"
+    now = zn.zone_unit_vectors(spark, d)
+    odd, flipped = F.col("id") % 2 == 1, lambda c: F.transform(c, lambda x: -x)
+    before = (now.where("id % 5 <> 0").unionByName(now.where("id % 5 = 1").withColumn("id", F.col("id") + 1000))
+              .withColumn("vec", F.when(odd, flipped("vec")).otherwise(F.col("vec")))
+              .withColumn("raw", F.when(odd, flipped("raw")).otherwise(F.col("raw"))))
+    zone_index.save_index(vs.build_ivf(before), path)
+    first = {r["zone_id"]: tuple(r) for r in zone_index.index_entries(spark, path).collect()}
+    centroids = zone_index.read_centroids(spark, path)
+    states = []
+    for _ in range(2):
+        zone_index.update_index(now, path)
+        states.append({r["zone_id"]: tuple(r) for r in zone_index.index_entries(spark, path).collect()})
+    assert states[0] == states[1] and (centroids == zone_index.read_centroids(spark, path)).all()
+    vectors = {r["id"]: r["vec"] for r in now.collect()}
+    assert {i: row[1] for i, row in states[0].items()} == {
+        i: int((centroids @ v).argmax()) for i, v in vectors.items()}
+    assert all(states[0][i] == first[i] for i in vectors if i % 5 and i % 2 == 0)
+    found = zn.ann_search(spark, d, nprobe=len(centroids), index_path=path).collect()
+    assert found == zn.knn_radius(spark, d).collect()
+
+
+def test_text_search_finds_a_zone_by_its_own_text(spark):
+    d = data_dir("sf0.001")
+    wanted = zn.zone_embedding_text(spark, d).orderBy(F.desc("zone_id")).first()
+    found = zn.zone_text_search(spark, d, wanted["text"].upper(), k=240).collect()
+    assert found[0]["distance"] == 0.0 and wanted["zone_id"] in {r["zone_id"] for r in found if r["distance"] == 0.0}
+    assert zn.zone_text_search(spark, d, " ,. ").count() == 0
