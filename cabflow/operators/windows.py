@@ -23,7 +23,9 @@ bucket width.
     Previous row's value in a global order whose first key is time.  Rows
     are windowed per bucket (ten minutes by default), and each bucket receives
     one carry row with the last value of the previous non-empty bucket, so
-    empty stretches of time are bridged.
+    empty stretches of time are bridged.  A bucket with very many rows, such
+    as the second to which broken clocks reset, is cut into parts along the
+    order, and each part gets a carry row of its own.
 """
 
 from __future__ import annotations
@@ -32,11 +34,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cabflow.functions.calendar import epoch_seconds
+from cabflow.functions.calendar import epoch_seconds, from_epoch_seconds
+from cabflow.sources.sinks import stored
 
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_LAG_BUCKET_SECONDS = 600
+BUSY_BUCKET_ROWS = 1_000_000
+PARTS_OF_BUSY_BUCKET = 64
 
 
 def _bucket(t, bucket_seconds: int):
@@ -117,17 +123,38 @@ def _per_second_rolling(rows: DataFrame, spec: Rolling, w: int) -> DataFrame:
             .where(F.col("_k") == 1).select("_t", spec.out_col))
 
 
-def _lag_carries(rows: DataFrame, spec: Lag, keys: list[str], w: int, tag: str) -> DataFrame:
-    """One row per non-empty bucket carrying the previous non-empty bucket's last value."""
-    last_in_bucket = (rows.groupBy("_b")
-                      .agg(F.max_by(F.struct(F.col(spec.value_col).alias("v")),
-                                    F.struct(*[F.col(k) for k in keys])).alias("_last")))
-    # One row per non-empty bucket: bounded by the time span, not the row count.
-    carries = (last_in_bucket
-               .withColumn("_carry", F.lag("_last").over(Window.orderBy("_b")))
-               .where(F.col("_carry").isNotNull()))
-    return carries.select((F.col("_b") * F.lit(w)).alias("_t"),
-                          F.col("_carry").alias(f"_prev{tag}"))
+def _split_busy_buckets(rows: DataFrame, time_col: str, second_keys: set[str], w: int) -> DataFrame:
+    """Add ``_part``: the row's part of a bucket with very many rows, else 0.
+
+    Parts follow the time and then the second order key, where all lags share
+    a numeric one.  Their bounds are stored, so that every pass over the rows
+    cuts a bucket at the same places.
+    """
+    busy = rows.groupBy("_b").count().where(F.col("count") > BUSY_BUCKET_ROWS).select("_b")
+    if busy.isEmpty():
+        return rows.withColumn("_part", F.lit(0))
+    at = F.timestamp_diff("MICROSECOND", from_epoch_seconds(F.col("_b") * w), F.col(time_col).cast("timestamp_ntz"))
+    if len(second_keys) == 1 and isinstance(rows.schema[min(second_keys)].dataType, T.NumericType):
+        key = F.col(min(second_keys)).cast("double")
+        # A never-falling map of all numbers into 0 to 0.9; NULL comes first and NaN last.
+        at = at + F.when(key.isNull(), 0.0).when(F.isnan(key), 0.95).otherwise(0.45 + 0.9 * F.atan(key) / 3.1416)
+    placed = rows.withColumn("_at", at.cast("double"))
+    shares = [i / PARTS_OF_BUSY_BUCKET for i in range(1, PARTS_OF_BUSY_BUCKET)]
+    cuts = stored(placed.join(busy, "_b", "left_semi").groupBy("_b")
+                  .agg(F.percentile_approx("_at", shares).alias("_cuts")), "bucket_parts")
+    part = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut < F.col("_at"))))
+    return placed.join(cuts, "_b", "left").withColumn("_part", part).drop("_at", "_cuts")
+
+
+def _lag_carries(rows: DataFrame, spec: Lag, keys: list[str], tag: str) -> DataFrame:
+    """One row per non-empty bucket part carrying the last value of the one before it."""
+    last_in_part = (rows.groupBy("_b", "_part")
+                    .agg(F.max_by(F.struct(F.col(spec.value_col).alias("v")),
+                                  F.struct(*[F.col(k) for k in keys])).alias("_last")))
+    # One row per non-empty part: bounded by the time span, not the row count.
+    return (last_in_part
+            .withColumn(f"_prev{tag}", F.lag("_last").over(Window.orderBy("_b", "_part")))
+            .where(F.col(f"_prev{tag}").isNotNull()).drop("_last"))
 
 
 def time_windows(df: DataFrame, time_col: str, rollings: list[Rolling] | None = None,
@@ -151,25 +178,25 @@ def time_windows(df: DataFrame, time_col: str, rollings: list[Rolling] | None =
 
 
 def _with_lags(rows: DataFrame, time_col: str, lags: list[Lag], w: int) -> DataFrame:
-    rows = rows.withColumn("_b", _bucket(F.col("_t"), w))
+    lag_keys = [[time_col] + [c for c in spec.order_cols if c != time_col] for spec in lags]
+    rows = _split_busy_buckets(rows.withColumn("_b", _bucket(F.col("_t"), w)), time_col,
+                               {k for keys in lag_keys for k in keys[1:2]}, w)
     marked = rows.withColumn("_kind", F.lit(1))
-    parts, lag_keys = [], []
-    for j, spec in enumerate(lags):
-        keys = [time_col] + [c for c in spec.order_cols if c != time_col]
-        lag_keys.append(keys)
+    parts = []
+    for j, (spec, keys) in enumerate(zip(lags, lag_keys)):
         marked = marked.withColumn(f"_prev{j}", F.struct(F.col(spec.value_col).alias("v")))
-        parts.append(_lag_carries(rows, spec, keys, w, str(j)).withColumn("_kind", F.lit(0 - j)))
+        parts.append(_lag_carries(rows, spec, keys, str(j)).withColumn("_kind", F.lit(0 - j)))
     unioned = marked
     for part in parts:
         unioned = unioned.unionByName(part, allowMissingColumns=True)
-    out = unioned.withColumn("_b", _bucket(F.col("_t"), w))
-    helper = ["_b", "_kind"]
+    out = unioned
+    helper = ["_b", "_part", "_kind"]
     for j, spec in enumerate(lags):
         # Carry rows of this lag sort first, then rows; other carry rows sort last.
         rank = (F.when(F.col("_kind") == F.lit(0 - j), 0)
                 .when(F.col("_kind") == 1, 1).otherwise(2))
         order = [rank] + [F.col(k).asc_nulls_first() for k in lag_keys[j]]
-        prev = F.lag(f"_prev{j}").over(Window.partitionBy("_b").orderBy(*order))
+        prev = F.lag(f"_prev{j}").over(Window.partitionBy("_b", "_part").orderBy(*order))
         out = out.withColumn(f"_p{j}", prev).withColumn(
             spec.out_col, F.when(F.col(f"_p{j}").isNull(), F.lit(spec.default))
             .otherwise(F.col(f"_p{j}.v")))

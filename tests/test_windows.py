@@ -6,7 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cabflow.operators import windows
 from cabflow.operators.windows import ordered_lag, rolling_time_mean
 
 BASE = dt.datetime(2015, 1, 1)
@@ -89,3 +91,21 @@ def test_lag_equals_brute_force(spark, bucket):
         actual.setdefault(key, []).append(r["p"])
     assert {k: sorted(v, key=lambda x: (x is None, x)) for k, v in actual.items()} == \
         {k: sorted(v, key=lambda x: (x is None, x)) for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("numeric", [True, False])
+def test_lag_of_a_crowded_second_is_cut_into_parts(spark, monkeypatch, numeric):
+    monkeypatch.setattr(windows, "BUSY_BUCKET_ROWS", 200)
+    rng = random.Random(4)
+    crowd = [(f"2015-01-01 00:00:0{rng.choice('00000001')}", rng.choice([None, float("nan"), -5.0, *range(60)]), i)
+             for i in range(3000)]
+    rows = [(t, None if v is None else float(v), i) for t, v, i in crowd] + [("2015-01-01 09:00:00", 1.0, -1)]
+    df = spark.createDataFrame(rows, "t string, v double, i int").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    order = ["v", "i"] if numeric else ["name", "i"]
+    df = df.withColumn("name", F.lpad(F.col("v").cast("string"), 5, "0"))
+    got = {r["i"]: r["before"] for r in windows.ordered_lag(df, "t", order, "i", "before", default=-9).collect()}
+    ordered = [r["i"] for r in df.coalesce(1).orderBy("t", *order).collect()]
+    assert got == dict(zip(ordered, [-9, *ordered]))
+    if numeric:
+        placed = windows._split_busy_buckets(df.withColumn("_b", F.floor(windows.epoch_seconds("t") / 600)), "t", {"v"}, 600)
+        assert placed.groupBy("_b", "_part").count().agg(F.max("count")).first()[0] < 300
