@@ -160,6 +160,21 @@ def test_fuzzy_passages_are_chained(spark):
     assert found[0]["end_word"] - found[0]["start_word"] >= 80 and found[0]["identity"] > 0.9
 
 
+def test_passages_with_many_edits_are_found_whole(spark):
+    texts, wanted = [], {}
+    for words, step in [(60, 60), (80, 10), (100, 8), (60, 5), (50, 5)] * 8:
+        shared = prose(words)
+        edited = [f"new{i}" if i % step == min(step - 1, 11) else w for i, w in enumerate(shared)]
+        if step == 5:
+            edited = [f"new{i}" if i % step == 2 else w for i, w in enumerate(shared)]
+        wanted[len(texts) + 1] = (len(texts), 30, 30 + words)
+        texts += [prose(40) + shared + prose(40), prose(30) + edited + prose(30)]
+    found = passages.shared_passages(docs(spark, [" ".join(t) for t in texts])).collect()
+    got = {r["doc_id"]: (r["source_doc_id"], r["start_word"], r["end_word"]) for r in found}
+    assert got.keys() == wanted.keys()
+    assert all(got[d][0] == s and abs(got[d][1] - a) <= 1 and abs(got[d][2] - b) <= 1 for d, (s, a, b) in wanted.items())
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     read = lambda t: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet"))
