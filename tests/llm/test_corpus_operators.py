@@ -160,6 +160,14 @@ def test_fuzzy_passages_are_chained(spark):
     assert found[0]["end_word"] - found[0]["start_word"] >= 80 and found[0]["identity"] > 0.9
 
 
+def test_passages_whose_pieces_stand_in_earlier_documents_are_found(spark):
+    shared = prose(68)
+    texts = [prose(30) + shared[:34] + prose(30), prose(20) + shared[40:63] + prose(40),
+             prose(25) + shared + prose(25), shared + prose(30)]
+    found = passages.shared_passages(docs(spark, [" ".join(t) for t in texts])).collect()
+    assert [tuple(r)[:6] for r in found] == [(3, 2, 0, 68, 25, 93)]
+
+
 def test_passages_with_many_edits_are_found_whole(spark):
     texts, wanted = [], {}
     for words, step in [(60, 60), (80, 10), (100, 8), (60, 5), (50, 5)] * 8:
