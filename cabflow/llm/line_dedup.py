@@ -67,12 +67,11 @@ def lines_like_earlier_ones(lines: DataFrame, classes: list[int], similarity: fl
     variants.  Only those still open are joined to all their other candidates.
     """
     sets = _with_keys(lines, classes).withColumn("n", F.size("keys"))
-    # Sets too small to lose one shingle and still match can only match as equals.  They get an empty
-    # prefix instead of a filter, which Spark would push below the shingles and so compute them twice.
-    prefix = F.when(F.col("n") * (1 - similarity) >= similarity - 1e-9,
-                    F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).otherwise(0).cast("int")
-    postings = materialise(sets.select("line_no", "n", F.posexplode(F.slice("keys", F.lit(1), prefix))
-                                       .alias("place", "key")), "line_postings")
+    # Sets too small to lose one shingle and still match can only match as equals, so a hash of the whole set finds them.
+    prefix = (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int")
+    marks = (F.when(F.col("n") * (1 - similarity) >= similarity - 1e-9, F.slice("keys", F.lit(1), prefix))
+             .otherwise(F.array(F.xxhash64("keys"))))
+    postings = materialise(sets.select("line_no", "n", F.posexplode(marks).alias("place", "key")), "line_postings")
     shared = materialise(postings.groupBy("key").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
                          .where("first < last").select("key", "first"), "shared_shingles")
     held = materialise(postings.join(shared, "key"), "shared_postings")

@@ -120,6 +120,13 @@ def test_similar_lines_match_brute_force(spark):
         assert got[i] == removed
 
 
+def test_short_and_repetitive_lines_of_the_same_shingles_repeat(spark):
+    texts = ["Short line\n- - - - -\none two three four five six", "  Short line\r\n- - - - - - -\nshort line",
+             "one two  three four five six \none two three four five"]
+    got = {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(docs(spark, texts)).collect()}
+    assert got == {0: [], 1: [0, 1], 2: [0]}
+
+
 def test_personal_data_and_what_discloses_it(spark):
     card, text = "4111 1111-1111 1111", "a@b.c_x@d.e é +1 (499) 555-6503 or 10.0.0.255 or 300.1.1.1 or "
     planted = [f"Ask the zorblax{i * ' '} about {'abcdef'[i] * 6} at joe@corp.example" for i in range(6)]
