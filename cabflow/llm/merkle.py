@@ -5,10 +5,10 @@ form a binary hash tree, and the languages' roots form another one on top, whose
 stands for the whole table.  A document's proof is the list of digests beside
 its path, so one document can be checked against the root without the others.
 
-Trees are hashed in aligned blocks of 256 nodes.  A block keeps each of its
+Trees are hashed in aligned blocks of 64 nodes.  A block keeps each of its
 levels as one string of concatenated hex digests: parents are hashes of
 fixed-width substrings, siblings are the substrings that flank a node.  The
-block roots are the nodes of the next pass, so the passes shrink 256-fold and no
+block roots are the nodes of the next pass, so the passes shrink 64-fold and no
 task ever holds more than a block.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cabflow.llm.common import column, materialise
 
 LEAF_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
-BLOCK_LEVELS = 8
+BLOCK_LEVELS = 6
 BLOCK_NODES = 2 ** BLOCK_LEVELS
 HEX = 64  # characters of one digest
 
@@ -98,36 +98,36 @@ def tree_roots(passes: list[DataFrame]) -> DataFrame:
     return passes[-1].select("tree", F.element_at("levels", -1).alias("root"))
 
 
-def tree_proofs(nodes: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """``nodes`` with their tree's ``root`` and each node's proof.
+def tree_proofs(nodes: DataFrame, passes: list[DataFrame], tops: DataFrame) -> DataFrame:
+    """``nodes`` with each node's proof and what ``tops`` holds for its tree.
 
     The proof is ``siblings``, the digests beside the node's path from the
     bottom up, and ``sides``, one letter a level: R or L for a sibling to the
-    right or left, and - for none.  A lone node is its tree's root and has an
-    empty proof.
+    right or left, and - for none.  It goes on with the siblings and sides
+    that ``tops`` (tree, siblings, sides and any others) gives for the tree's root.
     """
-    above = tree_roots(passes).select("tree", F.lit(0).cast("long").alias("block"), "root",
-                                      F.lit("").alias("siblings_above"), F.lit("").alias("sides_above"))
+    above = tops.withColumn("block", F.lit(0).cast("long"))
     for lower, blocks in zip(passes[-2::-1], passes[:0:-1]):
         above = (_with_path(lower.select("tree", F.col("block").alias("place")), blocks, above)
-                 .select("tree", F.col("place").alias("block"), "root", F.col("siblings").alias("siblings_above"),
-                         F.col("sides").alias("sides_above")))
+                 .withColumnRenamed("place", "block"))
     return _with_path(nodes, passes[0], above)
 
 
 def _with_path(nodes: DataFrame, blocks: DataFrame, above: DataFrame) -> DataFrame:
     """Each node's siblings inside its block, followed by those above the block."""
+    above = above.withColumnsRenamed({"siblings": "siblings_above", "sides": "sides_above"})
+    carried = [c for c in above.columns if c not in ("tree", "block", "siblings_above", "sides_above")]
+
     def step(level, k):
-        i = F.floor(F.col("inside") / F.pow(F.lit(2), k)).cast("int")
-        beside = F.when(i % 2 == 0, i + 1).otherwise(i - 1)
+        beside = F.call_function("shiftright", F.col("inside"), k).bitwiseXOR(F.lit(1))
         return F.struct(F.substr(level, beside * HEX + 1, F.lit(HEX)).alias("digest"),
-                        F.when(i % 2 == 1, "L").otherwise("R").alias("side"))
+                        F.when(beside % 2 == 1, "R").otherwise("L").alias("side"))
 
     path = F.transform(F.slice("levels", 1, F.size("levels") - 1), step)
     return (nodes.withColumn("block", F.floor(F.col("place") / BLOCK_NODES))
             .join(blocks.select("tree", "block", "levels").join(above, ["tree", "block"]), ["tree", "block"])
-            .withColumn("inside", F.col("place") % BLOCK_NODES).withColumn("path", path)
-            .select(*map(column, nodes.columns), "root",
+            .withColumn("inside", (F.col("place") % BLOCK_NODES).cast("int")).withColumn("path", path)
+            .select(*map(column, nodes.columns), *carried,
                     F.concat(F.array_join("path.digest", ""), "siblings_above").alias("siblings"),
                     F.concat(F.array_join(F.transform("path", lambda s: F.when(s["digest"] == "", "-").otherwise(s["side"])), ""),
                              "sides_above").alias("sides")))
@@ -135,14 +135,16 @@ def _with_path(nodes: DataFrame, blocks: DataFrame, above: DataFrame) -> DataFra
 
 def folded_root(leaf: Column, siblings: Column, sides: Column) -> Column:
     """The root that a leaf and its proof lead to; it equals the tree's root only for an unchanged leaf."""
-    start = F.struct(leaf.alias("digest"), F.lit(1).alias("next"))
+    # The siblings travel in the state, so that they are put together once and not at every step.
+    start = F.struct(leaf.alias("digest"), F.lit(1).alias("next"), siblings.alias("siblings"))
 
     def climb(state, side):
-        beside = F.substr(siblings, state["next"], F.lit(HEX))
+        beside = F.substr(state["siblings"], state["next"], F.lit(HEX))
         joined = (F.when(side == "L", F.concat(beside, state["digest"]))
                   .when(side == "R", F.concat(state["digest"], beside)).otherwise(state["digest"]))
         return F.struct(F.sha2(joined, 256).alias("digest"),
-                        (state["next"] + F.when(side == "-", 0).otherwise(HEX)).alias("next"))
+                        (state["next"] + F.when(side == "-", 0).otherwise(HEX)).alias("next"),
+                        state["siblings"].alias("siblings"))
 
     letters = F.filter(F.split(sides, ""), lambda s: s != "")
     return F.aggregate(letters, start, climb, lambda state: state["digest"])
@@ -165,11 +167,12 @@ def dataset_manifest(docs: DataFrame, keep: dict[str, Column] | None = None) ->
                                      *[value.alias(name) for name, value in keep.items()]), "merkle_leaves")
     leaves = numbered(leaves, "tree", ["doc_id", "digest"], "merkle_order")
     passes = hashed_blocks(leaves, "merkle_blocks")
-    languages = numbered(tree_roots(passes).select(F.lit("languages").alias("tree"), F.col("tree").alias("lang"),
-                                                   F.col("root").alias("digest")), "tree", ["lang"], "merkle_order")
-    top = tree_proofs(languages, hashed_blocks(languages, "merkle_blocks")).select(
-        F.col("lang").alias("tree"), F.col("root").alias("top"), F.col("siblings").alias("siblings_top"),
-        F.col("sides").alias("sides_top"))
-    return tree_proofs(leaves, passes).join(top, "tree").select(
-        "doc_id", F.col("digest").alias("leaf"), F.col("root").alias("subroot"), F.col("top").alias("root"),
-        F.concat("siblings", "siblings_top").alias("siblings"), F.concat("sides", "sides_top").alias("sides"), *keep)
+    roots = tree_roots(passes)
+    languages = numbered(roots.select(F.lit("languages").alias("tree"), F.col("tree").alias("lang"),
+                                      F.col("root").alias("digest")), "tree", ["lang"], "merkle_order")
+    top_passes = hashed_blocks(languages, "merkle_blocks")
+    table = tree_roots(top_passes).withColumns({"siblings": F.lit(""), "sides": F.lit("")})
+    tops = tree_proofs(languages, top_passes, table).select(
+        F.col("lang").alias("tree"), F.col("digest").alias("subroot"), "root", "siblings", "sides")
+    return tree_proofs(leaves, passes, materialise(tops, "merkle_tops")).select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "siblings", "sides", *keep)

@@ -50,8 +50,8 @@ def rows(n: int, lang: str, start: int = 0):
     rows(1, "en"),
     rows(2, "en") + [(None, "", None, "", 0, None, None)],
     rows(3, "de") + rows(3, "de") + rows(5, "") + rows(1, "é") + rows(1, "z"),
-    rows(256, "en") + rows(257, "fr", 1) + rows(700, "es", 2),
-    rows(66_000, "en"),
+    rows(64, "en") + rows(65, "fr", 1) + rows(700, "es", 2),
+    rows(4_200, "en"),
 ])
 def test_manifest_matches_a_plain_hash_tree(spark, table):
     manifest = merkle.dataset_manifest(spark.createDataFrame(table, SCHEMA).repartition(5))
