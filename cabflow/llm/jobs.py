@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import bpe, decontaminate, line_dedup, passages, quality_model, quality_rules, sanitise, simhash, toxicity
+from cabflow.llm import (bpe, decontaminate, line_dedup, passages, quality_model, quality_rules, sanitise, simhash,
+                         toxicity, whitening, word_bpe)
 from cabflow.llm.common import documents
 from cabflow.sources.tables import read_table
 
 DOCUMENT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.7
 TOXIC_THRESHOLD = 0.5
 
@@ -93,3 +95,14 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return passages.shared_passages(documents(spark, tables_dir))
+
+
+def document_word_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count, id digest and decoded digest of every document under the word-level tokenizer."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return word_bpe.word_token_digests(documents(spark, tables_dir), word_bpe.read_tokenizer(path))
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every usable embedding."""
+    return whitening.whitened_components(read_table(spark, tables_dir, "embeddings"))
