@@ -23,6 +23,7 @@ from cabflow.llm.common import map_texts
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 NEVER = 1 << 60
+ENDING = 4  # letters that tokens are looked up by
 MAX_REMEMBERED = 300_000  # words, and pairs of tokens, that one worker keeps
 
 
@@ -57,6 +58,28 @@ def insert_words(words: Iterable[str]) -> dict:
     return trie
 
 
+class Endings:
+    """Tokens by their letters, and how long those with a given ending can be."""
+
+    def __init__(self, tokens: dict[str, int]):
+        self.tokens = tokens
+        self.longer: dict[str, set[int]] = {}
+        for token in tokens:
+            if len(token) > ENDING:
+                self.longer.setdefault(token[-ENDING:], set()).add(len(token))
+        self.known: dict[str, list[int]] = {}
+
+    def sizes(self, ending: str) -> list[int]:
+        """Lengths of the tokens that a text with this ending may end in, longest first."""
+        found = self.known.get(ending)
+        if found is None:
+            if len(self.known) > MAX_REMEMBERED:
+                self.known.clear()
+            short = [n for n in range(len(ending), 0, -1) if ending[-n:] in self.tokens]
+            found = self.known[ending] = sorted(self.longer.get(ending, ()), reverse=True) + short
+        return found
+
+
 class WordCodec:
     """Encodes and decodes with the vocabulary and merges of one tokenizer file."""
 
@@ -84,11 +107,12 @@ class WordCodec:
                 usable.add(whole)
                 self.first[whole] = self.first[left][:-1] + ((left, rank), (whole, NEVER))
                 self.last[whole] = self.last[right][:-1] + ((right, rank), (whole, NEVER))
-        self.inner = {self.tokens[i]: i for i in usable if not self.tokens[i].endswith(WORD_END)}
-        self.final = {self.tokens[i][:-len(WORD_END)]: i for i in usable if self.tokens[i].endswith(WORD_END)}
-        self.longest = max(map(len, [*self.inner, *self.final]), default=1)
+        self.inner = Endings({self.tokens[i]: i for i in usable if not self.tokens[i].endswith(WORD_END)})
+        self.final = Endings({self.tokens[i][:-len(WORD_END)]: i for i in usable if self.tokens[i].endswith(WORD_END)})
+        self.longest = max(map(len, [*self.inner.tokens, *self.final.tokens]), default=1)
         self.follows: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of lower-case pieces
+        self.words: dict[str, bytes] = {}  # ids of words as they stand in texts
 
     def _meet(self, left: int, right: int) -> tuple[int, int] | None:
         """The first tokens that merge across the border while two neighbours are built, if any do.
@@ -140,43 +164,42 @@ class WordCodec:
 
     def _extend(self, tail: str, depth: int, tokens: list[int], starts: list[int]) -> None:
         """Add the state of a prefix of this depth that ends in ``tail``: the one token it can end in."""
-        start = depth - len(tail)
-        while tail:
-            token = self.inner.get(tail)
-            if token is not None and (start == 0 or self._may_follow(tokens[start], token)):
-                tokens.append(token)
-                starts.append(start)
-                return
-            tail = tail[1:]
-            start += 1
-        raise ValueError("the vocabulary lacks a byte")
+        token, start = self._last_token(self.inner, tail, depth, tokens)
+        tokens.append(token)
+        starts.append(start)
 
     def _finish(self, word: str, tokens: list[int], starts: list[int]) -> list[int]:
         """The word's tokens: the one that ends it, then back from state to state."""
-        for at in range(max(0, len(word) - self.longest), len(word)):
-            token = self.final.get(word[at:])
-            if token is not None and (at == 0 or self._may_follow(tokens[at], token)):
-                ids = [token]
-                while at:
-                    ids.append(tokens[at])
-                    at = starts[at]
-                return ids[::-1]
+        token, at = self._last_token(self.final, word[-self.longest:], len(word), tokens)
+        ids = [token]
+        while at:
+            ids.append(tokens[at])
+            at = starts[at]
+        return ids[::-1]
+
+    def _last_token(self, known: Endings, tail: str, depth: int, tokens: list[int]) -> tuple[int, int]:
+        for size in known.sizes(tail[-ENDING:]):
+            token = known.tokens.get(tail[-size:]) if size <= len(tail) else None
+            if token is not None and (size == depth or self._may_follow(tokens[depth - size], token)):
+                return token, depth - size
         raise ValueError("the vocabulary lacks a byte")
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Per text, its token ids as little-endian unsigned 32-bit integers."""
         parts = [self._words(t) for t in texts]
-        pieces = {w: self._pieces(w) for w in set().union(*parts).difference(self.special)}
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
+        for remembered in (self.known, self.words):
+            if len(remembered) > MAX_REMEMBERED:
+                remembered.clear()
+        unseen = set().union(*parts).difference(self.words, self.special)
+        pieces = {w: self._pieces(w) for w in unseen}
         spelled = {"".join(map(self.letters.__getitem__, p.encode())): p
                    for p in set().union(*pieces.values()).difference(self.known)}
         for word, ids in self.encode_words(spelled):
             self.known[spelled[word]] = np.array(ids, "<u4").tobytes()
         known = self.known.__getitem__
-        ids_of = {w: known(own[0]) if len(own) == 1 else b"".join(map(known, own)) for w, own in pieces.items()}
-        ids_of |= {w: i.to_bytes(4, "little") for w, i in self.special.items()}
-        return [b"".join(map(ids_of.__getitem__, words)) for words in parts]
+        self.words |= {w: known(own[0]) if len(own) == 1 else b"".join(map(known, own)) for w, own in pieces.items()}
+        self.words |= {w: i.to_bytes(4, "little") for w, i in self.special.items()}
+        return [b"".join(map(self.words.__getitem__, words)) for words in parts]
 
     def _words(self, text: str) -> list[str]:
         """The text cut at white space and around special tokens, which stay whole."""
