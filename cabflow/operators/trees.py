@@ -6,9 +6,9 @@ as float, is at most the threshold), child ids, leaf ``value`` and the tree
 ``weight``.  The logit of a row is the sum over trees of weight times the
 value of the leaf it reaches.
 
-Scoring is a map-only stage with no shuffle: the trees are flattened into node
-arrays and traversed with NumPy in an Arrow-batched pandas UDF, a few vector
-operations per tree level for a whole batch.  Features are compared as float,
+Scoring is a map-only stage with no shuffle: an Arrow-batched pandas UDF finds
+the leaves of a whole batch with NumPy, through bit masks of the leaves that
+each feature leaves open.  Features are compared as float,
 tree values are summed in tree order, and a NULL or NaN feature or a malformed
 path gives NULL, whatever the model's size.  Only the model's nodes reach the
 driver.  ``logit_sql`` states the same logit as SQL text, for checking.
@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.sources.tables import TREE_SCHEMA
+
 # Feature order of the tip models: index i of a split refers to FEATURES[i].
 FEATURES = ["hour_of_day", "day_of_week", "is_weekend", "trip_distance",
             "passenger_count", "fare_amount"]
@@ -63,6 +65,12 @@ def load_model(nodes: DataFrame, model_name: str) -> TreeModel:
     return TreeModel(model_name, [trees[k] for k in sorted(trees)])
 
 
+def model_nodes_table(spark: SparkSession, model: TreeModel) -> DataFrame:
+    """The model as a node table, the layout that ``load_model`` reads."""
+    return spark.createDataFrame([(model.name, t.tree_id, i, *node, t.weight)
+                                  for t in model.trees for i, node in sorted(t.nodes.items())], TREE_SCHEMA)
+
+
 def _double(x: float) -> str:
     return f"{float(x)!r}D"
 
@@ -113,7 +121,11 @@ def logit(model: TreeModel, columns: list[str] | None = None) -> Column:
     Declared non-deterministic, which keeps Spark from copying the call into
     each filter and expression that uses its result: the model runs once a row.
     """
-    return logit_udf(model).asNondeterministic()(*[F.col(c) for c in columns or FEATURES])
+    columns = columns or FEATURES
+    return logit_udf(model, len(columns)).asNondeterministic()(*[F.col(c) for c in columns])
+
+
+MAX_MASK_BYTES = 1 << 26
 
 
 class FlatModel:
@@ -122,9 +134,13 @@ class FlatModel:
     Missing children, missing roots, inner nodes without a threshold and
     leaves without a value all point to (or become) the sentinel, whose value
     is NaN, so a path through them yields NULL.
+
+    Trees of at most 64 leaves are not walked.  Each feature's value rules out
+    some leaves of a tree, and a bit mask per tree and range between two thresholds says
+    which; the one leaf that no feature rules out is the row's.
     """
 
-    def __init__(self, model: TreeModel):
+    def __init__(self, model: TreeModel, n_features: int = len(FEATURES)):
         positions = {}
         for t in model.trees:
             for n in sorted(t.nodes):
@@ -134,7 +150,7 @@ class FlatModel:
         for t in model.trees:
             for n in sorted(t.nodes):
                 f, th, lft, rgt, v = t.nodes[n]
-                inner = f is not None and th is not None and 0 <= f < len(FEATURES)
+                inner = f is not None and th is not None and 0 <= f < n_features
                 feat.append(f if inner else -1)
                 thr.append(th if inner else 0.0)
                 val.append(t.weight * float(v) if (f is None and v is not None) else float("nan"))
@@ -148,6 +164,7 @@ class FlatModel:
         self.roots = np.array([positions.get((t.tree_id, 0), sentinel) for t in model.trees],
                               dtype=np.int64)
         self.max_steps = self._depth()
+        self.masks = self._leaf_masks(n_features)
 
     def _depth(self) -> int:
         """Most inner nodes on any path; raises when a path comes back to where it was."""
@@ -159,8 +176,53 @@ class FlatModel:
             level = np.unique(np.concatenate([self.left[level], self.right[level]]))
         return depth
 
+    def _leaf_masks(self, n_features: int) -> list[np.ndarray] | None:
+        """Per feature: the leaves each range of its values leaves open, by range and tree.
+
+        None where a tree has more than 64 leaves or the masks would be large.
+        """
+        self.thresholds = [np.unique(self.thr[self.feat == f]) for f in range(n_features)]
+        size = sum(len(t) + 1 for t in self.thresholds) * len(self.roots) * 8
+        if size > MAX_MASK_BYTES:
+            return None
+        masks = [np.full((len(t) + 1, len(self.roots)), 2 ** 64 - 1, np.uint64) for t in self.thresholds]
+        self.leaf_values = np.full((len(self.roots), 64), np.nan)
+        for tree, root in enumerate(self.roots):
+            splits, leaves = [], 0
+            waiting = [(root, None)]
+            while waiting:
+                node, split = waiting.pop()
+                if node is None:  # the left side of this split is complete
+                    split.append(leaves)
+                elif self.feat[node] < 0:
+                    if leaves == 64:
+                        return None
+                    self.leaf_values[tree, leaves] = self.val[node]
+                    leaves += 1
+                else:
+                    own = [node, leaves]
+                    splits.append(own)
+                    waiting += [(None, own), (self.right[node], None), (None, own), (self.left[node], None)]
+            for node, first, middle, last in splits:
+                f, span = self.feat[node], lambda a, b: np.uint64((1 << b) - (1 << a))
+                above = np.searchsorted(self.thresholds[f], self.thr[node]) + 1
+                masks[f][above:, tree] &= ~span(first, middle)
+                masks[f][:above, tree] &= ~span(middle, last)
+            masks[0][:, tree] &= np.uint64((1 << leaves) - 1)
+        return masks
+
     def tree_values(self, x):
         """(rows, trees) matrix of weight * leaf value; NaN for an invalid path."""
+        if self.masks is None:
+            return self._walked(x)
+        open_leaves = None
+        for f, (thresholds, masks) in enumerate(zip(self.thresholds, self.masks)):
+            own = masks[np.searchsorted(thresholds, x[:, f])]
+            open_leaves = own if open_leaves is None else np.bitwise_and(open_leaves, own, out=own)
+        leaf = np.bitwise_count(open_leaves - np.uint64(1))
+        return self.leaf_values[np.arange(len(self.roots)), leaf]
+
+    def _walked(self, x):
         n = x.shape[0]
         rows = np.arange(n)
         out = np.empty((n, len(self.roots)), dtype=np.float64)
@@ -179,14 +241,13 @@ def _feature_matrix(cols):
     return np.stack([c.to_numpy(dtype=np.float32, na_value=np.nan) for c in cols], axis=1)
 
 
-def logit_udf(model: TreeModel):
-    """A pandas UDF (f0, ..., f5) -> logit for ``model``."""
-    flat = FlatModel(model)
+def logit_udf(model: TreeModel, n_features: int = len(FEATURES)):
+    """A pandas UDF (f0, f1, ...) -> logit for ``model``."""
+    flat = FlatModel(model, n_features)
 
     @F.pandas_udf("double")
-    def tree_logit(f0: pd.Series, f1: pd.Series, f2: pd.Series, f3: pd.Series,
-                   f4: pd.Series, f5: pd.Series) -> pd.Series:
-        x = _feature_matrix([f0, f1, f2, f3, f4, f5])
+    def tree_logit(*features: pd.Series) -> pd.Series:
+        x = _feature_matrix(features)
         values = flat.tree_values(x)
         total = np.zeros(x.shape[0])
         for j in range(values.shape[1]):

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow.operators import aggstate
 from cabflow.session import new_work_dir
-from cabflow.sources.sinks import write_batch
+from cabflow.sources.sinks import read_batches, write_batch
+from cabflow.sources.tables import STATE_SCHEMA
 from cabflow.streaming.feeds import run_until_caught_up, table_feed
 
 
@@ -27,8 +29,9 @@ def maintain_states(stream: DataFrame, states_path: str, checkpoint: str) -> Non
 
 
 def stored_states(spark: SparkSession, states_path: str) -> DataFrame:
-    """All stored states folded to one row per (hour_of_day, day_of_week)."""
-    return aggstate.fold_states(spark.read.parquet(states_path)).select(
+    """All stored states folded to one row per (hour_of_day, day_of_week); none before the first trip."""
+    declared = T.StructType([f for f in STATE_SCHEMA.fields if f.name != "batch_id"])
+    return aggstate.fold_states(read_batches(spark, states_path, declared, "batch_id long")).select(
         F.col("hour_of_day").cast("smallint"), F.col("day_of_week").cast("smallint"),
         "tip_sum", F.col("tip_count").cast("long"), F.col("trip_count").cast("long"))
 

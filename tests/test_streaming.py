@@ -155,3 +155,8 @@ def test_streaming_ingest_restart_and_quarantine(spark):
     assert_matches_sql(loaded, duck(d), ingest.TRIP_INGEST_SQL)
     total = spark.read.parquet(f"{d}/taxi_trips.parquet").count()
     assert loaded.count() + spark.read.parquet(quarantine).count() == total
+
+
+def test_states_of_a_feed_without_trips_are_empty(spark, tmp_path):
+    spark.read.parquet(f"{data_dir('sf0.001')}/taxi_trips.parquet").limit(0).write.parquet(f"{tmp_path}/taxi_trips.parquet")
+    assert feature_view.incremental_feature_view(spark, str(tmp_path)).count() == 0
