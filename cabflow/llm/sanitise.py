@@ -28,7 +28,6 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]
 _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 CONTEXT_CHARS = 80
-MIN_TERM_CHARS = 4
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.9
 
@@ -87,8 +86,8 @@ def pattern_spans(text: Column, kind: str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words of letters that can name something."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= MIN_TERM_CHARS)
+    """Lower-case words of letters and digits, of any length: a short one may be a name."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
@@ -112,8 +111,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("n_both"), F.count_distinct("context").alias("contexts"))
              .where(F.col("contexts") >= MIN_CONTEXTS))
     pairs = materialise(pairs, "entity_terms")
-    seen = (texts.select(F.explode(_words(F.col("text"))).alias("term"))
-            .join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
+    seen = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     # n_both counts entity occurrences; a term between two of them may count twice.
     share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     content = F.log(F.greatest(F.lit(size) / F.col("n_entity"), F.lit(2.0)))

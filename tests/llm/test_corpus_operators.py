@@ -129,11 +129,12 @@ def test_short_and_repetitive_lines_of_the_same_shingles_repeat(spark):
 
 def test_personal_data_and_what_discloses_it(spark):
     card, text = "4111 1111-1111 1111", "a@b.c_x@d.e é +1 (499) 555-6503 or 10.0.0.255 or 300.1.1.1 or "
-    planted = [f"Ask the zorblax{i * ' '} about {'abcdef'[i] * 6} at joe@corp.example" for i in range(6)]
-    df = docs(spark, [text + card, *planted, "The Zorblax left", *["plain words about nothing"] * 40])
+    planted = [f"Ask the Kim zorblax{i * ' '} about {'abcdef'[i] * 6} at joe@corp.example" for i in range(6)]
+    df = docs(spark, [text + card, *planted, "The Zorblax left", "Kim", *["ask the plain words about nothing at com"] * 40])
     rows = {r["doc_id"]: r for r in sanitise.find_personal_data(df).collect()}
     assert [s["value"] for s in rows[0]["base_spans"]] == ["a@b.c", "_x@d.e", "10.0.0.255", card, "+1 (499) 555-6503"]
     assert [(s["start"], s["end"]) for s in rows[7]["term_spans"]] == [(4, 11)]
+    assert [(s["start"], s["end"]) for s in rows[8]["term_spans"]] == [(0, 3)]
     assert not rows[9]["term_spans"]
     hidden = df.select("doc_id", "text").join(sanitise.find_personal_data(df), "doc_id").where("doc_id = 7")
     assert hidden.select(sanitise.redact(F.col("text"), F.col("term_spans"))).first()[0] == "The [TERM] left"
@@ -183,7 +184,8 @@ def test_passages_with_many_edits_are_found_whole(spark):
         if step == 5:
             edited = [f"new{i}" if i % step == 2 else w for i, w in enumerate(shared)]
         wanted[len(texts) + 1] = (len(texts), 30, 30 + words)
-        texts += [prose(40) + shared + prose(40), prose(30) + edited + prose(30)]
+        around = [f"{side}{w}" for side, n in (("s", 80), ("t", 60)) for w in prose(n)]  # never alike by chance
+        texts += [around[:40] + shared + around[40:80], around[80:110] + edited + around[110:]]
     found = passages.shared_passages(docs(spark, [" ".join(t) for t in texts])).collect()
     got = {r["doc_id"]: (r["source_doc_id"], r["start_word"], r["end_word"]) for r in found}
     assert got.keys() == wanted.keys()
