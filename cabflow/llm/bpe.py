@@ -22,7 +22,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 NO_RANK = np.int32(2**31 - 1)
 LENGTH_BOUNDS = (4, 8, 12, 16, 24, 32, 64, 128, 256)
-MAX_REMEMBERED = 700_000
+MAX_REMEMBERED = 200_000  # pieces, and words, that one worker keeps: some 60 MB
 
 
 class PairTable:
