@@ -186,7 +186,7 @@ class FlatModel:
         if size > MAX_MASK_BYTES:
             return None
         masks = [np.full((len(t) + 1, len(self.roots)), 2 ** 64 - 1, np.uint64) for t in self.thresholds]
-        self.leaf_values = np.full((len(self.roots), 64), np.nan)
+        self.leaf_values = np.zeros((len(self.roots), 64))
         for tree, root in enumerate(self.roots):
             splits, leaves = [], 0
             waiting = [(root, None)]
@@ -237,7 +237,7 @@ class FlatModel:
         return out
 
 
-def _feature_matrix(cols):
+def feature_matrix(cols):
     return np.stack([c.to_numpy(dtype=np.float32, na_value=np.nan) for c in cols], axis=1)
 
 
@@ -247,7 +247,7 @@ def logit_udf(model: TreeModel, n_features: int = len(FEATURES)):
 
     @F.pandas_udf("double")
     def tree_logit(*features: pd.Series) -> pd.Series:
-        x = _feature_matrix(features)
+        x = feature_matrix(features)
         values = flat.tree_values(x)
         total = np.zeros(x.shape[0])
         for j in range(values.shape[1]):
