@@ -176,6 +176,32 @@ def test_passages_whose_pieces_stand_in_earlier_documents_are_found(spark):
     assert [tuple(r)[:6] for r in found] == [(3, 2, 0, 68, 25, 93)]
 
 
+def test_every_unchanged_run_of_an_earlier_document_lies_in_a_passage(spark):
+    draw = np.random.default_rng(11)
+    bases = [[f"p{b}x{x}" for x in draw.integers(0, 400, 300)] for b in range(3)]
+    texts = []
+    for _ in range(90):
+        words: list[str] = []
+        for _ in range(5):
+            start, size = int(draw.integers(0, 240)), int(draw.integers(15, 80))
+            words += bases[int(draw.integers(0, 3))][start:start + size]
+        texts.append(words)
+    covered: dict[int, list[tuple[int, int]]] = {}
+    for r in passages.shared_passages(docs(spark, [" ".join(t) for t in texts])).collect():
+        covered.setdefault(r["doc_id"], []).append((r["start_word"], r["end_word"]))
+        assert r["source_doc_id"] < r["doc_id"] and r["identity"] >= 0.8 - 1e-9
+    seen: set[tuple[str, ...]] = set()
+    wanted = 0
+    for i, words in enumerate(texts):
+        windows = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
+        for k, window in enumerate(windows):
+            if window in seen:
+                wanted += 1
+                assert any(a <= k and k + 50 <= b for a, b in covered.get(i, [])), (i, k)
+        seen |= set(windows)
+    assert wanted > 1000
+
+
 def test_passages_with_many_edits_are_found_whole(spark):
     texts, wanted = [], {}
     for words, step in [(60, 60), (80, 10), (100, 8), (60, 5), (50, 5)] * 8:
