@@ -30,27 +30,42 @@ _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 CONTEXT_CHARS = 80
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.9
+BLOCK = 256  # matches placed, and characters of a long text kept together, at a time
 
 
 def match_spans(text: Column, pattern: Column, kind: str) -> Column:
     """Array of (kind, start, end, value) of all matches; code points, end exclusive.
 
     Splitting by the pattern gives the text between matches, whose lengths
-    place each match.
+    place each match.  Matches are placed in blocks, so that a text with very many of
+    them does not copy the whole list for each one.
     """
     values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
-    span = lambda start, value: F.struct(F.lit(kind).alias("kind"), start.alias("start"),
-                                         (start + F.length(value)).alias("end"), value.alias("value"))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), values.alias("value")),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda s, m: F.struct(
-            (s["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
-            F.concat(s["spans"], F.array(span(s["at"] + F.length(m["gap"]), m["value"]))).alias("spans")),
-        lambda s: s["spans"])
-    return placed
+    span_type = "struct<kind:string,start:int,end:int,value:string>"
+
+    def span(start, value):
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
+                        value.alias("value"))
+
+    def appended(matches, start, empty, parts):
+        """``parts`` of each match in turn, and where the last one ends."""
+        return F.aggregate(matches, F.struct(start.alias("at"), F.array().cast(f"array<{empty}>").alias("spans")), parts)
+
+    def add_match(s, m):
+        start = s["at"] + F.length(m["gap"])
+        return F.struct((start + F.length(m["value"])).alias("at"),
+                        F.concat(s["spans"], F.array(span(start, m["value"]))).alias("spans"))
+
+    def add_block(s, block):
+        # The one-element array binds the placed block to a name, so that it is worked out once.
+        return F.get(F.transform(F.array(appended(block, s["at"], span_type, add_match)), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(s["spans"], F.array(done["spans"])).alias("spans"))), F.lit(0))
+
+    starts = lambda matches: F.sequence(F.lit(0), F.floor(F.greatest(F.size(matches) - 1, F.lit(0)) / BLOCK).cast("int"))
+    blocks = F.flatten(F.transform(F.array(F.arrays_zip(gaps.alias("gap"), values.alias("value"))), lambda matches: F.transform(
+        starts(matches), lambda i: F.slice(matches, i * BLOCK + 1, F.lit(BLOCK)))))
+    return F.flatten(appended(blocks, F.lit(0), f"array<{span_type}>", add_block)["spans"])
 
 
 def _digits(value: Column) -> Column:
@@ -90,6 +105,26 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def contexts(text: Column, spans: Column) -> Column:
+    """(value, before, after) of each span: up to ``CONTEXT_CHARS`` characters on either side.
+
+    They are cut from short pieces of the text, as cutting from the whole would read it
+    from its beginning for every span.
+    """
+    def cut(pieces, start, length):
+        first = F.floor(start / BLOCK).cast("int")
+        both = F.concat(*[F.coalesce(F.get(pieces, first + i), F.lit("")) for i in (0, 1)])
+        return F.substring(both, start - first * BLOCK + 1, length)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    found = F.transform(F.array(pieces), lambda pieces: F.transform(spans, lambda s: F.struct(
+        s["value"].alias("value"),
+        cut(pieces, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("before"),
+        cut(pieces, s["end"], F.lit(CONTEXT_CHARS)).alias("after"))))
+    none = F.array().cast("array<struct<value:string,before:string,after:string>>")
+    return F.when(F.size(spans) > 0, F.get(found, F.lit(0))).otherwise(none)
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """(term): terms that give away a protected entity, from ``found(text, spans, spaces)``.
 
@@ -127,14 +162,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(column(id_col).alias("id"), F.coalesce(column(text_col), F.lit("")).alias("text"))
     spans = F.concat(*[pattern_spans(F.col("text"), kind) for kind in PATTERNS])
-    around = F.transform("spans", lambda s: F.struct(
-        s["value"].alias("value"),
-        F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                    F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("before"),
-        F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS)).alias("after")))
     found = materialise(
         texts.withColumn("spans", spans).select(
-            "id", F.xxhash64("text").alias("text_key"), "spans", around.alias("contexts"),
+            "id", F.xxhash64("text").alias("text_key"), "spans",
+            contexts(F.col("text"), F.col("spans")).alias("contexts"),
             (F.length("text") - F.length(F.translate("text", " \n", ""))).alias("spaces")), "personal_data")
     terms = materialise(disclosing_terms(found, texts), "disclosing_terms")
     marked = (texts.select("id", "text", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))

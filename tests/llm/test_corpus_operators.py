@@ -140,6 +140,19 @@ def test_personal_data_and_what_discloses_it(spark):
     assert hidden.select(sanitise.redact(F.col("text"), F.col("term_spans"))).first()[0] == "The [TERM] left"
 
 
+def test_many_matches_of_a_long_text_are_placed_like_the_pattern(spark):
+    # Made-up addresses; 🎉 is one character but two of Java's.
+    text = "".join(f"🎉 see{'é' * (i % 90)}\nu{i}@x{i}.example ," for i in range(3000))
+    df = docs(spark, [text, "no data", "a@b.c"])
+    spans = sanitise.pattern_spans(F.col("text"), "email")
+    rows = df.select("text", spans.alias("spans")).select("text", "spans", sanitise.contexts(F.col("text"), F.col("spans")).alias("near"))
+    for row in rows.collect():
+        wanted = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", row["text"])]
+        assert [(s["start"], s["end"]) for s in row["spans"]] == wanted
+        assert [tuple(c) for c in row["near"]] == [
+            (row["text"][a:b], row["text"][max(a - 80, 0):a], row["text"][b:b + 80]) for a, b in wanted]
+
+
 def test_base_measures_match_their_definitions():
     text = "a b c d a b c\nx\nx\n \n \n# $5 a b"
     words = text.split()
