@@ -140,7 +140,7 @@ class BytePairCodec:
 
     @staticmethod
     def _blocks(rows: np.ndarray, width: int):
-        size = max(1, 1_000_000 // width)
+        size = max(1, 250_000 // width)
         for start in range(0, len(rows), size):
             yield rows[start:start + size]
 
@@ -251,4 +251,5 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
         return digest
 
     outputs = [("n_tokens", "long"), ("ids_sha256", "string"), ("decoded_sha256", "string")]
-    return map_texts(docs, text_col, [id_col], outputs + [("token_ids", "array<int>")] * with_ids, make)
+    return map_texts(docs, text_col, [id_col], outputs + [("token_ids", "array<int>")] * with_ids, make,
+                     chunk_chars=500_000)
