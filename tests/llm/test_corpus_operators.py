@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm import (bpe, chat, decontaminate, line_dedup, passages, quality_model, quality_rules, sanitise,
                          simhash, toxicity)
+from cabflow.llm.common import materialise
 from cabflow.llm.components import connected_components
 from cabflow.llm.jobs import DOCUMENT_VOCABULARY, vocabulary
 
@@ -127,6 +128,21 @@ def test_short_and_repetitive_lines_of_the_same_shingles_repeat(spark):
     assert got == {0: [], 1: [0, 1], 2: [0]}
 
 
+def test_shingles_that_no_other_line_holds_are_not_stored(spark, monkeypatch):
+    stored = {}
+
+    def counted(df, name):
+        table = materialise(df, name)
+        stored[name] = table.count()
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialise", counted)
+    shared = [f"shared{i}" for i in range(12)]  # too little of a line of 60 words for a match
+    texts = [" ".join([f"d{i}x{k}" for k in range(48)] + shared) for i in range(20)]
+    assert all(r["removed"] == [] for r in line_dedup.repeated_lines(docs(spark, texts)).collect())
+    assert max(stored.values()) <= len(texts)
+
+
 def test_personal_data_and_what_discloses_it(spark):
     card, text = "4111 1111-1111 1111", "a@b.c_x@d.e é +1 (499) 555-6503 or 10.0.0.255 or 300.1.1.1 or "
     planted = [f"Ask the Kim zorblax{i * ' '} about {'abcdef'[i] * 6} at joe@corp.example" for i in range(6)]
