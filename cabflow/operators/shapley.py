@@ -24,15 +24,24 @@ LEAVES = 64
 
 
 def open_patterns(flat: FlatModel, x: np.ndarray):
-    """Per tree: (rows, 64) numbers whose bit f says whether feature f leaves the leaf open."""
-    open_leaves = [masks[np.searchsorted(t, x[:, f])] for f, (t, masks) in enumerate(zip(flat.thresholds, flat.masks))]
+    """Per tree: (cells, 64) numbers whose bit f says whether feature f leaves the leaf open, and each row's cell.
+
+    Rows that a tree's splits do not tell apart share a cell, so a leaf is looked at once for all of them.
+    """
+    places = [np.searchsorted(t, x[:, f]) for f, t in enumerate(flat.thresholds)]
     for tree in range(len(flat.roots)):
-        pattern = np.zeros((len(x), LEAVES), np.int64)
-        for f, masks in enumerate(open_leaves):
-            bits = np.unpackbits(np.ascontiguousarray(masks[:, tree]).astype("<u8").view(np.uint8).reshape(len(x), 8),
+        key = np.zeros(len(x), np.int64)
+        for place, masks in zip(places, flat.masks):
+            kinds, kind = np.unique(masks[:, tree], return_inverse=True)
+            if len(kinds) > 1:
+                key = key * len(kinds) + kind[place]
+        _, first, cell = np.unique(key, return_index=True, return_inverse=True)
+        pattern = np.zeros((len(first), LEAVES), np.int64)
+        for f, (place, masks) in enumerate(zip(places, flat.masks)):
+            bits = np.unpackbits(masks[place[first], tree].astype("<u8").view(np.uint8).reshape(len(first), 8),
                                  axis=1, bitorder="little")
             pattern |= bits.astype(np.int64) << f
-        yield tree, pattern
+        yield tree, pattern, cell
 
 
 def background_patterns(rows: DataFrame, flat: FlatModel, features: list[str]) -> np.ndarray:
@@ -43,9 +52,9 @@ def background_patterns(rows: DataFrame, flat: FlatModel, features: list[str]) -
         total = np.zeros((len(flat.roots), LEAVES * patterns))
         for pdf in batches:
             x = feature_matrix([pdf[c] for c in features])
-            for tree, pattern in open_patterns(flat, x[~np.isnan(x).any(axis=1)]):
-                cell = (pattern + np.arange(LEAVES) * patterns).ravel()
-                total[tree] += np.bincount(cell, minlength=LEAVES * patterns)
+            for tree, pattern, cell in open_patterns(flat, x[~np.isnan(x).any(axis=1)]):
+                rows_held = np.repeat(np.bincount(cell, minlength=len(pattern)), LEAVES)
+                total[tree] += np.bincount((pattern + np.arange(LEAVES) * patterns).ravel(), rows_held, LEAVES * patterns)
         yield pd.DataFrame({"tree": range(len(total)), "counts": list(total)})
 
     counted = (rows.select(*features).mapInPandas(count, "tree int, counts array<double>")
@@ -101,9 +110,9 @@ def explain(rows: DataFrame, background: DataFrame, model: TreeModel, features:
     def effect(*columns: pd.Series) -> pd.DataFrame:
         x = feature_matrix(columns)
         out = np.zeros((len(x), len(features)))
-        for start in range(0, len(x), 2000):
-            for tree, pattern in open_patterns(flat, x[start:start + 2000]):
-                out[start:start + 2000] += effects[tree][np.arange(LEAVES), pattern].sum(1)
+        for start in range(0, len(x), 10_000):
+            for tree, pattern, cell in open_patterns(flat, x[start:start + 10_000]):
+                out[start:start + 10_000] += effects[tree][np.arange(LEAVES), pattern].sum(1)[cell]
         out[np.isnan(x).any(axis=1)] = np.nan
         return pd.DataFrame(out, columns=names)
 

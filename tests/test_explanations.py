@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.operators.shapley import explain
+from cabflow.operators.shapley import explain, open_patterns
 from cabflow.operators.trees import FlatModel, Tree, TreeModel, logit, with_model_features
 from cabflow.plans.explanations import score_explanation
 from cabflow.plans.scoring import tip_model
@@ -23,6 +23,12 @@ MODEL = TreeModel("m", [
 ])
 
 
+def test_leaves_are_looked_at_once_for_rows_that_no_split_tells_apart():
+    x = np.random.default_rng(3).uniform(0, 8, (5000, 3)).astype(np.float32)
+    cells = [(len(pattern), len(cell)) for _, pattern, cell in open_patterns(FlatModel(MODEL, 3), x)]
+    assert cells == [(6, 5000), (2, 5000)]
+
+
 def test_effects_equal_the_mean_over_all_orders(spark):
     draw = np.random.default_rng(2)
     rows, background = (draw.integers(0, 8, (n, 3)).astype(np.float32) for n in (12, 9))
