@@ -143,6 +143,26 @@ def test_shingles_that_no_other_line_holds_are_not_stored(spark, monkeypatch):
     assert max(stored.values()) <= len(texts)
 
 
+def test_only_lines_with_a_likely_match_are_shuffled_for_comparison(spark, monkeypatch):
+    plans = {}
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return materialise(df, name)
+
+    monkeypatch.setattr(line_dedup, "materialise", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as where the lines asked for are many
+    try:
+        line = [f"w{i}" for i in range(40)]
+        texts = [" ".join(line), " ".join([*line[:-1], "new"]), " ".join(prose(40))]
+        assert [r["removed"] for r in line_dedup.repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()] == [[], [0], []]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for name in ("first_sets", "other_sets"):
+        assert "BroadcastHashJoin" in plans[name] and "LeftSemi" in plans[name]
+
+
 def test_personal_data_and_what_discloses_it(spark):
     card, text = "4111 1111-1111 1111", "a@b.c_x@d.e é +1 (499) 555-6503 or 10.0.0.255 or 300.1.1.1 or "
     planted = [f"Ask the Kim zorblax{i * ' '} about {'abcdef'[i] * 6} at joe@corp.example" for i in range(6)]
