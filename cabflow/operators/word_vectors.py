@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,7 @@ DIM = 384
 CONTEXTS = 1000  # widespread words that describe all others
 WINDOW = 3       # words to either side that count as near
 WEIGHT_STEPS = 256
+CHUNK_WORDS = 1_000_000  # words whose neighbours a task counts at once
 
 
 def text_words(text: Column) -> Column:
@@ -32,19 +35,45 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
 
 
+def _near_contexts(contexts: list[str]):
+    """Counts of (word, context number) in Arrow batches of word lists, about ``CHUNK_WORDS`` words at a time."""
+    def counted(lists: pa.ListArray) -> pa.RecordBatch:
+        coded = lists.flatten().dictionary_encode()
+        code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        number = pc.index_in(coded.dictionary, value_set=pa.array(contexts, coded.dictionary.type))
+        context = number.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)[code]
+        keys = []
+        for gap in range(1, WINDOW + 1):
+            same = text[gap:] == text[:-gap]
+            for word, near in ((code[:-gap], context[gap:]), (code[gap:], context[:-gap])):
+                at = same & (near >= 0)
+                keys.append(word[at] * len(contexts) + near[at])
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [coded.dictionary.take(pa.array(keys // len(contexts))), pa.array(keys % len(contexts), pa.int32()),
+             pa.array(counts, pa.int64())], ["word", "context", "near"])
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column(0)
+            ends = lists.offsets.to_numpy()
+            start = 0
+            while start < len(lists):
+                stop = max(int(np.searchsorted(ends, ends[start] + CHUNK_WORDS, "right")) - 1, start + 1)
+                yield counted(lists.slice(start, stop - start))
+                start = stop
+    return run
+
+
 def _neighbours(texts: DataFrame, contexts: list[str]) -> DataFrame:
-    """(word, context, near): how often each word stands within the window of each context word."""
-    pairs = None
-    for gap in range(1, WINDOW + 1):
-        zipped = F.arrays_zip(F.slice("words", 1, F.size("words") - gap).alias("a"),
-                              F.slice("words", 1 + gap, F.size("words") - gap).alias("b"))
-        own = texts.where(F.size("words") > gap).select(F.inline(zipped).alias("a", "b"))
-        pairs = own if pairs is None else pairs.unionByName(own)
-    counted = (pairs.where(F.col("a").isin(contexts) | F.col("b").isin(contexts))
-               .groupBy("a", "b").agg(F.count("*").alias("near")))
-    both = counted.unionByName(counted.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"))
-    return (both.where(F.col("b").isin(contexts)).groupBy(F.col("a").alias("word"), F.col("b").alias("context"))
-            .agg(F.sum("near").alias("near")))
+    """(word, found): how often each word stands within the window of each context word, by the context's number.
+
+    Rows are dealt by word once, which serves both sums and every later join on the word.
+    """
+    return (texts.select("words").mapInArrow(_near_contexts(contexts), "word string, context int, near long")
+            .repartition("word").groupBy("word", "context").agg(F.sum("near").alias("near"))
+            .groupBy("word").agg(F.collect_list(F.struct("context", "near")).alias("found")))
 
 
 def learn_word_vectors(texts: DataFrame, text_col: str = "text", min_texts: int = 5, seed: int = 42) -> DataFrame:
@@ -58,26 +87,26 @@ def learn_word_vectors(texts: DataFrame, text_col: str = "text", min_texts: int
     known = stored(cut.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
                    .agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts), "known_words")
     contexts = [r["word"] for r in known.orderBy(F.desc("texts"), "word").limit(CONTEXTS).collect()]
-    near = stored(_neighbours(cut, contexts).join(known.select("word"), "word", "left_semi"), "word_neighbours")
-    totals = dict(near.groupBy("context").agg(F.sum("near")).collect())
-    place = {c: i for i, c in enumerate(contexts)}
-    share = np.array([totals.get(c, 0) for c in contexts], float) ** 0.75  # lifts rare contexts, which say more
+    described = stored(known.join(_neighbours(cut, contexts), "word", "left"), "word_neighbours")
+    totals = dict(described.select(F.inline("found")).groupBy("context").agg(F.sum("near")).collect())
+    share = np.array([totals.get(i, 0) for i in range(len(contexts))], float) ** 0.75  # lifts rare contexts, which say more
     share /= max(share.sum(), 1.0)
     signs = np.random.default_rng(seed).choice([-1.0, 1.0], (len(contexts), DIM))
 
     @F.pandas_udf("array<double>")
-    def projected(found: pd.Series) -> pd.Series:
+    def projected(contexts_met: pd.Series, counts: pd.Series) -> pd.Series:
         out = []
-        for near in found:
-            at = np.array([place[r["context"]] for r in near])
-            n = np.array([r["near"] for r in near], float)
+        for at, near in zip(contexts_met, counts):
+            if at is None:
+                out.append(None)
+                continue
+            n = np.asarray(near, float)
             surprise = np.log(n / n.sum() / share[at])
             out.append(np.rint(np.maximum(surprise, 0) * WEIGHT_STEPS) @ signs[at])
         return pd.Series(out)
 
-    described = near.groupBy("word").agg(F.collect_list(F.struct("context", "near")).alias("found")) \
-                    .select("word", projected("found").alias("sum"))
-    return _with_fallback(known.join(described, "word", "left"), "word", "sum").select("word", "texts", "embedding")
+    sums = described.withColumn("sum", projected("found.context", "found.near"))
+    return _with_fallback(sums, "word", "sum").select("word", "texts", "embedding")
 
 
 def _with_fallback(df: DataFrame, text_col: str, vec_col: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import zone_text
 from cabflow.operators.word_vectors import encode_texts, learn_word_vectors
 from cabflow.session import new_work_dir
-from cabflow.sources.sinks import read_current, replace_table
+from cabflow.sources.sinks import read_current, replace_table, stored
 from cabflow.sources.tables import read_table, zones
 
 
@@ -16,7 +16,8 @@ def train_text_encoder(spark: SparkSession, tables_dir: str, path: str) -> DataF
     """Learn word vectors from all texts and publish them as the encoder table at ``path``."""
     texts = read_table(spark, tables_dir, "documents", ["text"]).unionByName(
         zones(spark, tables_dir).select(zone_text().alias("text")))
-    replace_table(learn_word_vectors(texts), path, sort_cols=["word"])
+    # Stored first: sorting reads its input twice, and would work out every vector again.
+    replace_table(stored(learn_word_vectors(texts), "word_vectors"), path, sort_cols=["word"])
     return read_current(spark, path)
 
 

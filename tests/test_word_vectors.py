@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
+from cabflow.operators import word_vectors
 from cabflow.operators.word_vectors import encode_texts, learn_word_vectors
 
 
@@ -32,3 +35,19 @@ def test_texts_are_encoded_by_their_words(spark):
     vec = {r["id"]: np.array(r["embedding"], float) for r in encode_texts(df, "id", "text", encoder).collect()}
     assert all(abs(np.linalg.norm(v) - 1) < 1e-6 for v in vec.values())
     assert vec[1] @ vec[2] > vec[1] @ vec[3]
+
+
+def test_neighbours_match_brute_force_and_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "CHUNK_WORDS", 50)
+    draw = np.random.default_rng(8)
+    lists = [[f"w{x}" for x in draw.integers(0, 9, n)] for n in (0, 1, 2, 3, 70, 120, 0, 5, 49, 50, 51)]
+    contexts = ["w3", "w0", "unseen"]
+    found = word_vectors._neighbours(spark.createDataFrame([(x,) for x in lists], "words array<string>").coalesce(1), contexts)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    wanted = Counter((a, contexts.index(b)) for x in lists for i, a in enumerate(x) for k, b in enumerate(x)
+                     if 0 < abs(i - k) <= word_vectors.WINDOW and b in contexts)
+    assert {(r["word"], n["context"]): n["near"] for r in found.collect() for n in r["found"]} == wanted
+
+
+def test_no_texts_give_no_vectors(spark):
+    assert learn_word_vectors(spark.createDataFrame([(None,), ("",)], "text string")).count() == 0
