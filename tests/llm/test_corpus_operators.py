@@ -128,6 +128,13 @@ def test_short_and_repetitive_lines_of_the_same_shingles_repeat(spark):
     assert got == {0: [], 1: [0, 1], 2: [0]}
 
 
+def test_lines_are_counted_without_a_shuffle_of_every_line(spark):
+    df = docs(spark, ["a\nb\n\nc", "", None]).union(docs(spark, ["x\ny\nz\n\n\n"]))  # id 0 twice
+    found = line_dedup.repeated_lines(df)
+    assert {r["doc_id"]: r["n_lines"] for r in found.collect()} == {0: 6, 1: 1, 2: 1}
+    assert "distinct" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_shingles_that_no_other_line_holds_are_not_stored(spark, monkeypatch):
     stored = {}
 
