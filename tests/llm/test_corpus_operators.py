@@ -274,6 +274,14 @@ def test_passages_with_many_edits_are_found_whole(spark):
     assert all(got[d][0] == s and abs(got[d][1] - a) <= 1 and abs(got[d][2] - b) <= 1 for d, (s, a, b) in wanted.items())
 
 
+def test_words_repeated_in_a_row_give_few_passages_that_cover_them(spark):
+    texts = [["again"] * 120 + prose(40), [f"t{w}" for w in prose(30)] + ["again"] * 400]
+    found = passages.shared_passages(docs(spark, [" ".join(t) for t in texts])).collect()
+    spans = [(r["start_word"], r["end_word"]) for r in found]
+    assert all(any(a <= k and k + 50 <= b for a, b in spans) for k in range(30, 381))
+    assert len(found) < 20
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     read = lambda t: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet"))
